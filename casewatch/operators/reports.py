@@ -44,11 +44,10 @@ def _leader(df: DataFrame, name: str, measure: str) -> DataFrame:
     return df.where(F.col(measure).isNotNull()).agg(pick.alias("leader"))
 
 
-def leader_columns(cases: DataFrame) -> list[Column]:
-    """The six leader columns as scalar subqueries over `cases`."""
-    top = _leader(department_totals(cases), "department", "total_cases").scalar()
-    latest = _leader(latest_year_top(cases, 5), "department", "total_cases").scalar()
-    dominant = _leader(severity_mix(cases), "severity", "cases").scalar()
+def _leader_columns(totals: DataFrame, latest_top: DataFrame, mix: DataFrame) -> list[Column]:
+    top = _leader(totals, "department", "total_cases").scalar()
+    latest = _leader(latest_top, "department", "total_cases").scalar()
+    dominant = _leader(mix, "severity", "cases").scalar()
     return [
         top["name"].alias("top_department"),
         top["cases"].alias("top_department_cases"),
@@ -59,6 +58,11 @@ def leader_columns(cases: DataFrame) -> list[Column]:
     ]
 
 
+def leader_columns(cases: DataFrame) -> list[Column]:
+    """The six leader columns as scalar subqueries over `cases`."""
+    return _leader_columns(department_totals(cases), latest_year_top(cases, 5), severity_mix(cases))
+
+
 def leaders(cases: DataFrame) -> DataFrame:
     """One row: all-time department, latest-year department and dominant severity, with cases."""
     return severity_totals(cases).select(*leader_columns(cases))
@@ -70,6 +74,20 @@ def executive_summary(cases: DataFrame, weekly: DataFrame | None = None) -> Data
     return coverage_summary(weekly).select("*", *leader_columns(cases))
 
 
+def severity_mix_from_weekly(weekly: DataFrame) -> DataFrame:
+    """severity_mix computed from a weekly mart instead of the case rows."""
+    totals = weekly.agg(*[F.sum(f"{level}_cases").cast("long").alias(level) for level in SEVERITY_LEVELS])
+    return totals.unpivot([], list(SEVERITY_LEVELS), "severity", "cases")
+
+
+def summary_from_weekly(weekly: DataFrame) -> DataFrame:
+    """executive_summary computed from a weekly mart, so the case rows are read only once."""
+    totals = weekly.groupBy("department").agg(F.sum("total_cases").cast("long").alias("total_cases"))
+    latest_top = latest_year_top(weekly, 5, measure="total_cases")
+    columns = _leader_columns(totals, latest_top, severity_mix_from_weekly(weekly))
+    return coverage_summary(weekly).select("*", *columns)
+
+
 def severity_shares(cases: DataFrame) -> DataFrame:
     """Cases and share of all cases for every severity level present, 'other' included."""
     per_level = cases.groupBy("severity_level").agg(cases_where().alias("cases"))

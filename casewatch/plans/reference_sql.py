@@ -439,3 +439,16 @@ SEVERE_SHARE_BY_AGE_BAND = f"""WITH t AS (
     sum(CASE WHEN severity_level = 'severe' THEN case_count ELSE 0 END)::BIGINT AS severe_cases
   FROM case_records GROUP BY age_group)
 SELECT *, {_pct('severe_cases', 'total_cases')} AS severe_share_pct FROM t"""
+
+CASE_TABLE = f"SELECT {_CASE_COLUMNS} FROM case_records"
+
+PUBLISHED_VIEW_COUNTS = f"""WITH {_NATIONAL},
+yearly AS (SELECT department, year FROM weekly GROUP BY ALL)
+SELECT 'department_weekly_cases' AS view_name, (SELECT count(*) FROM weekly)::BIGINT AS row_count
+UNION ALL SELECT 'department_yearly_cases', (SELECT count(*) FROM yearly)::BIGINT
+UNION ALL SELECT 'national_weekly_cases', (SELECT count(*) FROM national)::BIGINT"""
+
+# The executive summary over the cases a load keeps from the feed.
+INGESTED_SUMMARY = f"""WITH {_CHECKED_FEED},
+case_records AS (SELECT {_CASE_COLUMNS} FROM accepted)
+{EXECUTIVE_SUMMARY}"""
