@@ -452,3 +452,26 @@ UNION ALL SELECT 'national_weekly_cases', (SELECT count(*) FROM national)::BIGIN
 INGESTED_SUMMARY = f"""WITH {_CHECKED_FEED},
 case_records AS (SELECT {_CASE_COLUMNS} FROM accepted)
 {EXECUTIVE_SUMMARY}"""
+
+REDELIVERY_REPORT = f"""WITH resent AS (
+  SELECT file_name, count(*)::BIGINT AS deliveries, min(received_at) AS first_received_at,
+    max(received_at) AS last_received_at
+  FROM feed_batches GROUP BY file_name HAVING count(*) >= 2),
+per_delivery AS (
+  SELECT b.file_name, {", ".join(f"f.{c}" for c in RAW_COLUMNS)}, f.batch_id, count(*) AS n
+  FROM case_feed f JOIN feed_batches b USING (batch_id)
+  WHERE b.file_name IN (SELECT file_name FROM resent) GROUP BY ALL),
+per_line AS (
+  SELECT file_name, {", ".join(RAW_COLUMNS)}, count(*) AS holding, min(n) AS min_n, max(n) AS max_n
+  FROM per_delivery GROUP BY ALL)
+SELECT r.file_name, r.deliveries, r.first_received_at, r.last_received_at,
+  coalesce(bool_and(p.holding = r.deliveries AND p.min_n = p.max_n), true) AS same_lines
+FROM resent r LEFT JOIN per_line p USING (file_name)
+GROUP BY r.file_name, r.deliveries, r.first_received_at, r.last_received_at"""
+
+MERGED_DELIVERIES = f"""WITH {_CHECKED_FEED},
+latest AS (
+  SELECT batch_id, file_name FROM feed_batches
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, batch_id DESC) = 1)
+SELECT l.file_name, {", ".join(f"a.{c}" for c in _CASE_COLUMNS.split(", "))}
+FROM accepted a JOIN latest l USING (batch_id)"""
