@@ -135,17 +135,18 @@ def rejected_batches(status: DataFrame) -> DataFrame:
 
 
 def accepted_cases(feed: DataFrame, status: DataFrame, keep: tuple[str, ...] = (),
-                   checked: DataFrame | None = None) -> DataFrame:
+                   checked: DataFrame | None = None, keep_batch_id: bool = False) -> DataFrame:
     """Clean case rows of the batches that pass both checks (the rows a load writes).
 
     With `checked` (checked_rows output, e.g. read back from staging) the feed
-    is not cleaned again.
+    is not cleaned again. `keep` names raw columns to pass through.
     """
     if checked is None:
         cases = complete(clean_rows(bind_headers(feed, keep=("batch_id", *keep)), keep=("batch_id", *keep)))
     else:
         cases = checked.where("is_complete").select(*CASE_COLUMNS, "batch_id", *keep)
-    return cases.join(rejected_batches(status), "batch_id", "left_anti").drop("batch_id")
+    accepted = cases.join(rejected_batches(status), "batch_id", "left_anti")
+    return accepted if keep_batch_id else accepted.drop("batch_id")
 
 
 def contract_violations(feed: DataFrame, batches: DataFrame) -> DataFrame:

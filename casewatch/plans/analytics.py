@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import marts, quality, rankings, reports, series
+from casewatch.operators import approx, forecast, marts, quality, rankings, reports, series
 from casewatch.sources.tables import read_cases
 
 
@@ -257,3 +257,21 @@ def diagnosis_severity_crosstab(spark: SparkSession, tables_dir: str) -> DataFra
 def severe_share_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severe share of cases per age band."""
     return quality.severe_share_by_age_band(_cases(spark, tables_dir))
+
+
+# Approximate aggregates and forecasting
+
+
+def approx_distinct_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct localities with cases per department and year."""
+    return approx.approx_distinct_localities(_cases(spark, tables_dir))
+
+
+def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of age per department."""
+    return approx.approx_age_quantiles(_cases(spark, tables_dir))
+
+
+def weekly_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases forecast for the next four weeks of every department."""
+    return forecast.weekly_case_forecast(_weekly(spark, tables_dir))

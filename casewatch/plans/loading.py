@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions import share_pct
-from casewatch.operators import quality, validation
+from casewatch.operators import quality, timeliness, validation
 from casewatch.operators.cleaning import bind_headers, clean_rows, complete
 from casewatch.schema import CASE_COLUMNS
-from casewatch.session import scratch_dir, spread
+from casewatch.session import broadcast_if_small, materialize, scratch_dir, spread
+from casewatch.sources.delimited import deliveries_from_files
 from casewatch.sources.tables import read_table, replace_table
 
 FEED_TABLE = "case_feed"
@@ -147,3 +148,22 @@ def cleaned_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete feed line cleaned, with its batch_id, before any batch check."""
     feed = read_table(spark, tables_dir, FEED_TABLE)
     return complete(clean_rows(bind_headers(feed, keep=["batch_id"]), keep=["batch_id"]))
+
+
+def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their epidemiological week loaded cases reached the feed, per department and year."""
+    feed, batches = read_feed(spark, tables_dir)
+    status = validation.batch_status(feed, batches)
+    cases = validation.accepted_cases(feed, status, keep_batch_id=True)
+    arrivals = broadcast_if_small(materialize(batches.select("batch_id", "received_at")))
+    return timeliness.reporting_delay(cases.join(arrivals, "batch_id"))
+
+
+def load_feed_files(spark: SparkSession, paths: str | list[str], table: str, root: str) -> LoadReport:
+    """The load as run on delivered files: read each file with its own header, clean, check, replace `table`.
+
+    Files are expected one delivery per folder (`.../batch_id=<n>/<file>`); the
+    header of each file decides whether its delivery binds.
+    """
+    feed, batches = deliveries_from_files(spark, paths)
+    return load_feed(spread(feed), batches, table, root)
