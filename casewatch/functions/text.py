@@ -60,9 +60,9 @@ def strip_text(c: Column | str) -> Column:
     the first or last character is one of the set.
     """
     text = _col(c).cast("string")
-    chars = list(WHITESPACE)
-    at_edge = F.substring(text, 1, 1).isin(chars) | F.substring(text, -1, 1).isin(chars)
-    return F.when(at_edge, F.btrim(text, F.lit(WHITESPACE))).otherwise(text)
+    spaces = F.lit(WHITESPACE)
+    at_edge = F.contains(spaces, F.substring(text, 1, 1)) | F.contains(spaces, F.substring(text, -1, 1))
+    return F.when(at_edge, F.btrim(text, spaces)).otherwise(text)
 
 
 def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:

@@ -129,7 +129,7 @@ def clean_rows(bound: DataFrame, keep: Sequence[str] = (), with_age_number: bool
         *extra,
         *passthrough,
     )
-    return filter_barrier(cleaned)
+    return cleaned
 
 
 def filter_barrier(df: DataFrame) -> DataFrame:
@@ -144,8 +144,12 @@ def filter_barrier(df: DataFrame) -> DataFrame:
 
 
 def complete(cases: DataFrame) -> DataFrame:
-    """Rows with department, disease, year and week all present; the only row filter."""
-    return cases.dropna(subset=list(COMPLETE_KEYS))
+    """Rows with department, disease, year and week all present; the only row filter.
+
+    The filter sits above a generator so that it is not pushed into the
+    cleaning projection (see filter_barrier).
+    """
+    return filter_barrier(cases).dropna(subset=list(COMPLETE_KEYS))
 
 
 def clean_cases(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -18,6 +18,7 @@ from casewatch.operators.cleaning import (
     clean_name,
     clean_rows,
     complete,
+    filter_barrier,
     first_missing_key,
     missing_columns,
 )
@@ -59,33 +60,42 @@ def header_report(batches: DataFrame, sep: str = ";") -> DataFrame:
     ).withColumn("header_ok", F.size("missing_columns") == 0)
 
 
+def _breach_checks() -> list[tuple[str, str, Column]]:
+    """(column_name, rule, condition) for every rule of the case table's contract."""
+    checks = [(c, "null", F.col(c).isNull()) for c in NOT_NULL_COLUMNS]
+    checks += [(c, "too_long", F.length(c) > width) for c, width in TEXT_WIDTHS.items()]
+    checks.append(("age_value", "out_of_range", F.abs(F.col("age_number")) >= AGE_VALUE_LIMIT))
+    return checks
+
+
+def breaks_contract() -> Column:
+    """True when a cleaned row breaks any rule of the table contract."""
+    out = F.lit(False)
+    for _, _, condition in _breach_checks():
+        out = out | F.coalesce(condition, F.lit(False))
+    return out
+
+
 def contract_breaches() -> Column:
     """Array of (column_name, rule) structs a cleaned row breaks; empty when it complies."""
     checks = [
-        F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("rule")))
-        for c in NOT_NULL_COLUMNS
-    ]
-    checks += [
-        F.when(F.length(c) > width, F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("rule")))
-        for c, width in TEXT_WIDTHS.items()
+        F.when(condition, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
+        for c, rule, condition in _breach_checks()
     ]
-    checks.append(
-        F.when(
-            F.abs(F.col("age_number")) >= AGE_VALUE_LIMIT,
-            F.struct(F.lit("age_value").alias("column_name"), F.lit("out_of_range").alias("rule")),
-        )
-    )
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
 def checked_rows(feed: DataFrame) -> DataFrame:
-    """Every feed line cleaned, with batch_id, completeness and its contract breaches."""
+    """Every feed line cleaned, with batch_id, age_number, is_complete and violates.
+
+    `violates` is true for a complete row that breaks the table contract.
+    """
     rows = clean_rows(bind_headers(feed, keep=["batch_id"]), keep=["batch_id"], with_age_number=True)
     is_complete = F.lit(True)
     for key in COMPLETE_KEYS:
         is_complete = is_complete & F.col(key).isNotNull()
     return rows.withColumn("is_complete", is_complete).withColumn(
-        "breaches", F.when(F.col("is_complete"), contract_breaches()).otherwise(F.array())
+        "violates", F.col("is_complete") & breaks_contract()
     )
 
 
@@ -105,7 +115,7 @@ def batch_status(feed: DataFrame, batches: DataFrame, checkpoint: bool = True,
     per_batch = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("read_rows"),
         F.count_if("is_complete").alias("kept_rows"),
-        F.count_if(F.size("breaches") > 0).alias("violating_rows"),
+        F.count_if("violates").alias("violating_rows"),
     )
     headers = header_report(batches).join(batches.select("batch_id", "declared_rows"), "batch_id")
     status = (
@@ -152,10 +162,11 @@ def accepted_cases(feed: DataFrame, status: DataFrame, keep: tuple[str, ...] = (
 def contract_violations(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """Per (batch_id, column_name, rule): rows of header-valid batches breaking the contract."""
     valid = header_report(batches).where("header_ok").select("batch_id")
+    # The barrier keeps the filter out of the cleaning projection.
     breaches = (
-        checked_rows(feed)
-        .where(F.size("breaches") > 0)
-        .select("batch_id", F.inline("breaches"))
+        filter_barrier(checked_rows(feed))
+        .where("violates")
+        .select("batch_id", F.inline(contract_breaches()))
         .groupBy("batch_id", "column_name", "rule")
         .agg(F.count(F.lit(1)).alias("violations"))
     )
