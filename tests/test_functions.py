@@ -119,3 +119,10 @@ def test_share_pct_matches_exact_rational_rounding(spark, pairs):
     for (a, b), value in zip(pairs, got):
         expected = _expected_pct(a, b)
         assert (value is None and expected is None) or value == float(expected), (a, b, value, expected)
+
+
+def test_count_formatting(spark):
+    df = spark.createDataFrame([(1029421,), (7,), (None,)], "n long")
+    from casewatch.functions import format_count
+
+    assert [r[0] for r in df.select(format_count("n")).collect()] == ["1,029,421", "7", None]

@@ -135,3 +135,11 @@ def test_redelivery_report_compares_line_multisets(spark):
                          5: [raw_row()]})
     got = {r.file_name: (r.deliveries, r.same_lines) for r in redelivery_report(feed, batches).collect()}
     assert got == {"f.csv": (2, True), "g.csv": (2, False)}
+
+
+def test_append_reports_the_rows_written(spark, scratch):
+    from casewatch.sources.tables import append_table
+
+    assert append_table(spark.range(3).toDF("x"), f"{scratch}/t") == 3
+    assert append_table(spark.range(2).toDF("x"), f"{scratch}/t") == 2
+    assert spark.read.parquet(f"{scratch}/t").count() == 5
