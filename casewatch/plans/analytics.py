@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import approx, forecast, marts, quality, rankings, reports, series
+from casewatch.operators import alerts, approx, forecast, marts, quality, rankings, reports, series
 from casewatch.sources.tables import read_cases
 
 
@@ -275,3 +275,8 @@ def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases forecast for the next four weeks of every department."""
     return forecast.weekly_case_forecast(_weekly(spark, tables_dir))
+
+
+def epidemic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department-weeks above the endemic channel of the five previous years."""
+    return alerts.epidemic_alerts(_weekly(spark, tables_dir))

@@ -475,3 +475,22 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, batch_id DESC) = 1)
 SELECT l.file_name, {", ".join(f"a.{c}" for c in _CASE_COLUMNS.split(", "))}
 FROM accepted a JOIN latest l USING (batch_id)"""
+
+EPIDEMIC_ALERTS = f"""WITH {_WEEKLY},
+firsts AS (SELECT department, min(year) AS first_year FROM weekly GROUP BY department),
+sums AS (
+  SELECT w.department, w.year, w.epidemiological_week, w.total_cases,
+    coalesce(sum(h.total_cases), 0)::DOUBLE AS s,
+    coalesce(sum(h.total_cases * h.total_cases), 0)::DOUBLE AS ss
+  FROM weekly w LEFT JOIN weekly h ON h.department = w.department
+    AND h.epidemiological_week = w.epidemiological_week AND h.year BETWEEN w.year - 5 AND w.year - 1
+  GROUP BY ALL),
+stats AS (
+  SELECT s.*, least(5, s.year - f.first_year)::INTEGER AS n FROM sums s JOIN firsts f USING (department))
+SELECT department, year, epidemiological_week, total_cases, n AS history_years,
+  CASE WHEN n > 0 THEN round(s / n, 4) END AS channel_mean,
+  CASE WHEN n > 1 THEN round(s / n + 2 * sqrt(greatest((ss - n * (s / n) * (s / n)) / (n - 1), 0)), 4) END
+    AS threshold,
+  n >= 3 AND total_cases > CASE WHEN n > 1 THEN round(s / n + 2 * sqrt(greatest((ss - n * (s / n) * (s / n)) / (n - 1), 0)), 4) END
+    AS alert
+FROM stats"""

@@ -7,7 +7,7 @@ import pytest
 from casewatch.operators import marts, quality, rankings, reports, series
 from casewatch.schema import CASE_SCHEMA
 
-# department, year, week, severity, sex, age in years
+# Ten made-up cases: department, year, week, severity, sex, age in years.
 TEN_CASES = [
     ("A", 2023, 52, "mild", "M", 10.0),
     ("A", 2023, 52, "mild", "F", 20.0),

@@ -72,6 +72,7 @@ JOBS = {
     "redelivery_report": (deliveries.redelivery, R.REDELIVERY_REPORT),
     "merge_redeliveries": (deliveries.merge_redeliveries, R.MERGED_DELIVERIES),
     "incremental_ingest": (deliveries.incremental_ingest, R.INGESTED_CASES),
+    "epidemic_alerts": (analytics.epidemic_alerts, R.EPIDEMIC_ALERTS),
 }
 
 # The feed-reading jobs are slow enough that the odd-rows copy only runs the ones
