@@ -49,7 +49,6 @@ def main(argv: list[str] | None = None) -> None:
             run = write_reports(spark.table(source).select(*CASE_COLUMNS), args.reports)
             for name, path in run.locations.items():
                 print(f"dataset {name}: {path}")
-    spark.stop()
 
 
 if __name__ == "__main__":
