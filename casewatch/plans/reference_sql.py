@@ -454,8 +454,8 @@ case_records AS (SELECT {_CASE_COLUMNS} FROM accepted)
 {EXECUTIVE_SUMMARY}"""
 
 REDELIVERY_REPORT = f"""WITH resent AS (
-  SELECT file_name, count(*)::BIGINT AS deliveries, min(received_at) AS first_received_at,
-    max(received_at) AS last_received_at
+  SELECT file_name, count(*)::BIGINT AS deliveries, min(received_at)::TIMESTAMP AS first_received_at,
+    max(received_at)::TIMESTAMP AS last_received_at
   FROM feed_batches GROUP BY file_name HAVING count(*) >= 2),
 per_delivery AS (
   SELECT b.file_name, {", ".join(f"f.{c}" for c in RAW_COLUMNS)}, f.batch_id, count(*) AS n
