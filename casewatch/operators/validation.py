@@ -86,11 +86,13 @@ def contract_breaches() -> Column:
 
 
 def checked_rows(feed: DataFrame) -> DataFrame:
-    """Every feed line cleaned, with batch_id, age_number, is_complete and violates.
+    """Every feed line cleaned, with batch_id, raw_age, age_number, is_complete and violates.
 
-    `violates` is true for a complete row that breaks the table contract.
+    `raw_age` is the age text as delivered; `violates` is true for a complete
+    row that breaks the table contract.
     """
-    rows = clean_rows(bind_headers(feed, keep=["batch_id"]), keep=["batch_id"], with_age_number=True)
+    bound = bind_headers(feed, keep=["batch_id"]).withColumn("raw_age", F.col("age_value"))
+    rows = clean_rows(bound, keep=["batch_id", "raw_age"], with_age_number=True)
     is_complete = F.lit(True)
     for key in COMPLETE_KEYS:
         is_complete = is_complete & F.col(key).isNotNull()

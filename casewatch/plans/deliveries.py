@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casewatch.operators import validation
-from casewatch.plans.loading import read_feed
+from casewatch.plans.loading import accepted_and_status, read_feed
 from casewatch.schema import CASE_COLUMNS, CASE_SCHEMA, RAW_COLUMNS
 from casewatch.session import broadcast_if_small, materialize, scratch_dir
 from casewatch.sources.tables import replace_table
@@ -69,17 +68,6 @@ def latest_deliveries(batches: DataFrame) -> DataFrame:
     return batches.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
-def _accepted_with_batch(feed: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cases with batch_id, per-batch status) for the given feed lines and deliveries."""
-    spark = feed.sparkSession
-    staging = scratch_dir(spark, "staging")
-    validation.checked_rows(feed).write.parquet(staging)
-    checked = spark.read.parquet(staging)
-    status = validation.batch_status(feed, batches, checked=checked)
-    cases = checked.where("is_complete").select(*CASE_COLUMNS, "batch_id")
-    return cases.join(validation.rejected_batches(status), "batch_id", "left_anti"), status
-
-
 MERGED_COLUMNS = ("file_name", *CASE_COLUMNS)
 _INDEX_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -122,7 +110,7 @@ class DeliveryTable:
             winners.join(current, ["file_name", "batch_id"], "left_anti").select("file_name", "batch_id")
         )
         lines = feed.join(broadcast_if_small(changed.select("batch_id")), "batch_id", "left_semi")
-        cases, _ = _accepted_with_batch(lines, batches.join(changed.select("batch_id"), "batch_id", "left_semi"))
+        cases, _ = accepted_and_status(lines, batches.join(changed.select("batch_id"), "batch_id", "left_semi"))
         new_rows = cases.join(broadcast_if_small(changed), "batch_id").select(*MERGED_COLUMNS)
         kept = self.rows().join(changed.select("file_name"), "file_name", "left_anti")
         _, rows = replace_table(kept.unionByName(new_rows), self.name, self.root)
@@ -182,7 +170,7 @@ class IncrementalLoader:
             return None
         run_id = uuid.uuid4().hex
         lines = feed.join(broadcast_if_small(pending.select("batch_id")), "batch_id", "left_semi")
-        cases, status = _accepted_with_batch(lines, pending)
+        cases, status = accepted_and_status(lines, pending)
         cases.drop("batch_id").write.mode("errorifexists").parquet(f"{self.cases_dir}/run_id={run_id}")
         return run_id, status
 

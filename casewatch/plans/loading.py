@@ -42,6 +42,27 @@ def read_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return spread(read_table(spark, tables_dir, FEED_TABLE)), read_table(spark, tables_dir, BATCHES_TABLE)
 
 
+def stage_checked(feed: DataFrame) -> DataFrame:
+    """Clean and check every feed line once, stage the result as Parquet and return it read back.
+
+    The staged copy lives under the shared checkpoint folder; it carries the
+    case columns plus batch_id, raw_age, age_number, is_complete and violates.
+    """
+    spark = feed.sparkSession
+    staging = scratch_dir(spark, "staging")
+    validation.checked_rows(feed).write.mode("errorifexists").parquet(staging)
+    return spark.read.parquet(staging)
+
+
+def accepted_and_status(feed: DataFrame, batches: DataFrame,
+                        keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(cases of accepted batches with batch_id and `keep` columns, per-batch status), cleaning once."""
+    checked = stage_checked(feed)
+    status = validation.batch_status(feed, batches, checked=checked)
+    cases = validation.accepted_cases(feed, status, keep=keep, checked=checked, keep_batch_id=True)
+    return cases, status
+
+
 def load_feed(feed: DataFrame, batches: DataFrame, table: str, root: str,
               status: DataFrame | None = None) -> LoadReport:
     """Clean the feed and replace `table` with the cases of every accepted batch.
@@ -53,10 +74,7 @@ def load_feed(feed: DataFrame, batches: DataFrame, table: str, root: str,
     to, so a rerun does not double counts; if the write fails the previous
     version stays in place.
     """
-    spark = feed.sparkSession
-    staging = scratch_dir(spark, "staging")
-    validation.checked_rows(feed).write.mode("errorifexists").parquet(staging)
-    checked = spark.read.parquet(staging)
+    checked = stage_checked(feed)
     status = validation.batch_status(feed, batches, checked=checked) if status is None else status
     cases = validation.accepted_cases(feed, status, checked=checked)
     location, rows = replace_table(cases, table, root)
@@ -121,22 +139,18 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _accepted_with_raw_age(feed: DataFrame, batches: DataFrame) -> DataFrame:
-    status = validation.batch_status(feed, batches)
-    return validation.accepted_cases(feed, status, keep=("edad",))
-
-
 def age_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why loaded lines have no age in years, by first applicable reason."""
     feed, batches = read_feed(spark, tables_dir)
-    return quality.age_parse_failures(_accepted_with_raw_age(feed, batches))
+    cases, _ = accepted_and_status(feed, batches, keep=("raw_age",))
+    return quality.age_parse_failures(cases, raw_age="raw_age")
 
 
 def unmapped_diseases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned clinical classes of loaded lines that fall outside the three dengue levels."""
     feed, batches = read_feed(spark, tables_dir)
-    status = validation.batch_status(feed, batches)
-    return quality.unmapped_diseases(validation.accepted_cases(feed, status))
+    cases, _ = accepted_and_status(feed, batches)
+    return quality.unmapped_diseases(cases)
 
 
 def department_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +167,7 @@ def cleaned_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after their epidemiological week loaded cases reached the feed, per department and year."""
     feed, batches = read_feed(spark, tables_dir)
-    status = validation.batch_status(feed, batches)
-    cases = validation.accepted_cases(feed, status, keep_batch_id=True)
+    cases, _ = accepted_and_status(feed, batches)
     arrivals = broadcast_if_small(materialize(batches.select("batch_id", "received_at")))
     return timeliness.reporting_delay(cases.join(arrivals, "batch_id"))
 

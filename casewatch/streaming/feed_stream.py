@@ -116,7 +116,7 @@ class FeedStreamSink:
         spark = micro.sparkSession
         staging = scratch_dir(spark, f"stream-staging-{epoch}")
         validation.checked_rows(micro).write.parquet(staging)
-        checked = spark.read.parquet(staging)
+        checked = spark.read.parquet(staging)  # each micro-batch is cleaned once
         status = validation.batch_status(micro, self.batches, checked=checked)
         cases = validation.accepted_cases(micro, status, checked=checked)
         if self.write_cases:
