@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from casewatch.functions import share_pct
 from casewatch.operators import quality, timeliness, validation
-from casewatch.operators.cleaning import bind_headers, clean_rows, complete
 from casewatch.schema import CASE_COLUMNS
 from casewatch.session import broadcast_if_small, materialize, scratch_dir, spread
 from casewatch.sources.delimited import deliveries_from_files
@@ -158,12 +157,6 @@ def department_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.department_spellings(read_table(spark, tables_dir, FEED_TABLE))
 
 
-def cleaned_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every complete feed line cleaned, with its batch_id, before any batch check."""
-    feed = read_table(spark, tables_dir, FEED_TABLE)
-    return complete(clean_rows(bind_headers(feed, keep=["batch_id"]), keep=["batch_id"]))
-
-
 def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after their epidemiological week loaded cases reached the feed, per department and year."""
     feed, batches = read_feed(spark, tables_dir)
