@@ -1,10 +1,13 @@
 """Loading the feed into the case table, and the checks that explain a load.
 
-`load_feed` is the ingest job: one pass over the feed computes the per-batch
-status (header binding, completeness, table contract), a second pass cleans the
-lines of accepted batches and writes them as a new version of the case table.
-The rejected-batch list that the second pass anti-joins is broadcast only after
-its row count is checked.
+`load_feed` is the ingest job. It cleans and checks every feed line once and
+stages the result as Parquet on shared storage; the per-batch status (header
+binding, completeness, table contract) is an aggregate over the staged copy,
+and the accepted lines are written from it as a new version of the case table.
+The rejected-batch list that this write anti-joins is broadcast only after its
+row count is checked. Jobs that only need the status (completeness,
+reconciliation, contract breaches) aggregate the cleaned lines directly and
+write nothing.
 """
 
 from __future__ import annotations
