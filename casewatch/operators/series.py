@@ -117,9 +117,18 @@ def week_gaps_by_department(weekly: DataFrame) -> DataFrame:
         ])
         return spark.createDataFrame([], schema)
     spans = observed.groupBy("department").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
-    spans = broadcast_if_small(materialize(spans))
-    expected = calendar.join(spans, (calendar.idx >= spans.lo) & (calendar.idx <= spans.hi)).select(
-        "department", "idx"
+    # Each span is listed once per calendar year it covers, so the calendar joins it on
+    # the year (an equi-join) and the range test only filters the matches.
+    span_years = spans.select(
+        "department", "lo", "hi",
+        F.explode(F.sequence(F.floor(F.col("lo") / WEEKS_PER_YEAR), F.floor(F.col("hi") / WEEKS_PER_YEAR))).alias("y"),
+    )
+    span_years = broadcast_if_small(materialize(span_years))
+    weeks = calendar.withColumn("y", F.floor(F.col("idx") / WEEKS_PER_YEAR))
+    expected = (
+        weeks.join(span_years, "y")
+        .where(F.col("idx").between(F.col("lo"), F.col("hi")))
+        .select("department", "idx")
     )
     return expected.join(observed, ["department", "idx"], "left_anti").select(
         "department", *_index_to_week(F.col("idx"))
