@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from casewatch.plans.loading import accepted_and_status, read_feed
 from casewatch.schema import CASE_COLUMNS, CASE_SCHEMA, RAW_COLUMNS
 from casewatch.session import broadcast_if_small, materialize, scratch_dir
-from casewatch.sources.tables import replace_table
+from casewatch.sources.tables import append_table, replace_table
 
 
 def redelivery_report(feed: DataFrame, batches: DataFrame) -> DataFrame:
@@ -79,22 +79,47 @@ _INDEX_SCHEMA = T.StructType([
 class DeliveryTable:
     """Case rows keyed by delivered file, where the latest delivery of a file wins.
 
-    Two catalog tables hold the state: `<name>` (file_name plus the case
-    columns) and `<name>_deliveries` (the delivery each file currently comes
-    from). A merge recomputes the winner of every file it touches and rewrites
-    the rows of files whose winner changed; the rows table is replaced before
-    the index, so repeating an interrupted merge gives the same result.
+    Rows are stored in `buckets` hash buckets of file_name, one folder per
+    (bucket, version). A small catalog table `<name>_versions` names the current
+    version of every bucket, and `<name>_deliveries` the delivery each file
+    currently comes from. A merge finds the files whose winning delivery
+    changed, rewrites only the buckets holding them as new versions (an empty
+    version removes a file's rows), then repoints the version table. Old
+    versions stay in place until they are cleaned up by the table's owner, so
+    a merge never deletes data, and repeating an interrupted merge gives the
+    same result.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "merged_cases"):
-        self.spark, self.root, self.name = spark, root, name
+    def __init__(self, spark: SparkSession, root: str, name: str = "merged_cases", buckets: int = 256):
+        self.spark, self.root, self.name, self.buckets = spark, root, name, buckets
+        self.rows_dir = f"{root.rstrip('/')}/{name}_rows"
+        self.versions_name = f"{name}_versions"
         self.index_name = f"{name}_deliveries"
+        self._stored_schema = T.StructType([
+            T.StructField("file_name", T.StringType()),
+            *CASE_SCHEMA.fields,
+            T.StructField("bucket", T.IntegerType()),
+            T.StructField("version", T.StringType()),
+        ])
+
+    def bucket_of(self, file_name) -> F.Column:
+        return F.pmod(F.xxhash64(file_name), F.lit(self.buckets)).cast("int")
+
+    def _versions(self) -> DataFrame:
+        if self.spark.catalog.tableExists(self.versions_name):
+            return self.spark.table(self.versions_name)
+        return self.spark.createDataFrame([], "bucket int, version string")
+
+    def _stored_rows(self) -> DataFrame:
+        """Current rows with their bucket; the version table has at most `buckets` rows."""
+        try:
+            stored = self.spark.read.schema(self._stored_schema).parquet(self.rows_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._stored_schema).drop("version")
+        return stored.join(F.broadcast(self._versions()), ["bucket", "version"], "left_semi").drop("version")
 
     def rows(self) -> DataFrame:
-        if self.spark.catalog.tableExists(self.name):
-            return self.spark.table(self.name).select(*MERGED_COLUMNS)
-        schema = T.StructType([T.StructField("file_name", T.StringType()), *CASE_SCHEMA.fields])
-        return self.spark.createDataFrame([], schema)
+        return self._stored_rows().select(*MERGED_COLUMNS)
 
     def index(self) -> DataFrame:
         if self.spark.catalog.tableExists(self.index_name):
@@ -102,20 +127,36 @@ class DeliveryTable:
         return self.spark.createDataFrame([], _INDEX_SCHEMA)
 
     def merge(self, feed: DataFrame, batches: DataFrame) -> int:
-        """Merge the given deliveries (and their feed lines); returns the number of rows now held."""
+        """Merge the given deliveries (and their feed lines); returns the rows written to the touched buckets."""
         arriving = batches.select("file_name", "batch_id", F.col("received_at").cast("timestamp"))
         current = self.index()
         winners = materialize(latest_deliveries(current.unionByName(arriving).dropDuplicates(["batch_id"])))
         changed = materialize(
-            winners.join(current, ["file_name", "batch_id"], "left_anti").select("file_name", "batch_id")
+            winners.join(current, ["file_name", "batch_id"], "left_anti")
+            .select("file_name", "batch_id", self.bucket_of(F.col("file_name")).alias("bucket"))
         )
+        touched = changed.select("bucket").distinct()
         lines = feed.join(broadcast_if_small(changed.select("batch_id")), "batch_id", "left_semi")
         cases, _ = accepted_and_status(lines, batches.join(changed.select("batch_id"), "batch_id", "left_semi"))
-        new_rows = cases.join(broadcast_if_small(changed), "batch_id").select(*MERGED_COLUMNS)
-        kept = self.rows().join(changed.select("file_name"), "file_name", "left_anti")
-        _, rows = replace_table(kept.unionByName(new_rows), self.name, self.root)
+        new_rows = cases.join(broadcast_if_small(changed), "batch_id").select(*MERGED_COLUMNS, "bucket")
+        kept = (
+            self._stored_rows()
+            .join(F.broadcast(touched), "bucket", "left_semi")
+            .join(changed.select("file_name"), "file_name", "left_anti")
+            .select(*MERGED_COLUMNS, "bucket")
+        )
+        version = f"v{uuid.uuid4().hex}"
+        written = append_table(
+            kept.unionByName(new_rows).withColumn("version", F.lit(version)).repartition("bucket"),
+            self.rows_dir,
+            partition_by=("bucket", "version"),
+        )
+        versions = self._versions().join(F.broadcast(touched), "bucket", "left_anti").unionByName(
+            touched.withColumn("version", F.lit(version))
+        )
+        replace_table(versions, self.versions_name, self.root)
         replace_table(winners, self.index_name, self.root)
-        return rows
+        return written
 
 
 def merge_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

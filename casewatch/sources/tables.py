@@ -64,11 +64,14 @@ def replace_table(df: DataFrame, table: str, root: str, partition_by: tuple[str,
     return location, rows
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
     """Append the rows of `df` to the table at `path` and return how many were written.
 
     The count is observed while the rows are written, so the data is read once.
     """
     counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
+    writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return int(counter.get.get("rows", 0) or 0)

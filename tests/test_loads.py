@@ -114,7 +114,7 @@ def test_merging_deliveries_one_at_a_time_or_all_at_once_gives_the_same_table(sp
         low = cut
     assert same_rows(stepwise.rows().collect(), together.rows().collect())
     before = together.rows().collect()
-    together.merge(feed, batches)                 # the same deliveries again change nothing
+    assert together.merge(feed, batches) == 0     # the same deliveries again rewrite no bucket
     assert same_rows(together.rows().collect(), before)
 
 
