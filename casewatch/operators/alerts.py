@@ -1,6 +1,6 @@
 """Epidemic alerts: weeks whose cases exceed the endemic channel of earlier years.
 
-For a department-week, the endemic channel is built from the same week of the
+For an area-week (a department by default, or a district code), the endemic channel is built from the same week of the
 previous `years` years that lie inside the department's observed span
 (a year without cases in that week counts as 0). The threshold is the mean plus
 `k` sample standard deviations; a week is an alert when its cases exceed the
@@ -17,34 +17,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years: int = 3) -> DataFrame:
-    """Every department-week with cases, its channel mean and threshold, and whether it is an alert."""
-    current = weekly.select("department", "year", "epidemiological_week", "total_cases")
-    first_year = weekly.groupBy("department").agg(F.min("year").alias("first_year"))
+def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years: int = 3,
+                    area: tuple[str, ...] = ("department",)) -> DataFrame:
+    """Every area-week with cases, its channel mean and threshold, and whether it is an alert.
+
+    `weekly` holds one row per (area..., year, epidemiological_week) with
+    total_cases; the area is the department by default.
+    """
+    area = list(area)
+    current = weekly.select(*area, "year", "epidemiological_week", "total_cases")
+    first_year = weekly.groupBy(*area).agg(F.min("year").alias("first_year"))
     history = weekly.select(
-        F.col("department").alias("h_department"),
+        *[F.col(a).alias(f"h_{a}") for a in area],
         F.col("year").alias("h_year"),
         F.col("epidemiological_week").alias("h_week"),
         F.col("total_cases").alias("h_cases"),
     )
+    same_area = F.lit(True)
+    for a in area:
+        same_area = same_area & F.col(f"h_{a}").eqNullSafe(F.col(a))
     joined = current.join(
         history,
-        (F.col("h_department") == F.col("department"))
+        same_area
         & (F.col("h_week") == F.col("epidemiological_week"))
         & F.col("h_year").between(F.col("year") - years, F.col("year") - 1),
         "left",
     )
-    sums = joined.groupBy("department", "year", "epidemiological_week", "total_cases").agg(
+    sums = joined.groupBy(*area, "year", "epidemiological_week", "total_cases").agg(
         F.coalesce(F.sum("h_cases"), F.lit(0)).cast("double").alias("s"),
         F.coalesce(F.sum(F.col("h_cases") * F.col("h_cases")), F.lit(0)).cast("double").alias("ss"),
     )
-    with_n = sums.join(first_year, "department").withColumn(
-        "n", F.least(F.lit(years), F.col("year") - F.col("first_year")).cast("int")
+    with_n = sums.join(first_year, [sums[a].eqNullSafe(first_year[a]) for a in area]).select(
+        *[sums[a] for a in area], "year", "epidemiological_week", "total_cases", "s", "ss",
+        F.least(F.lit(years), F.col("year") - F.col("first_year")).cast("int").alias("n"),
     )
     mean = F.col("s") / F.col("n")
     variance = (F.col("ss") - F.col("n") * mean * mean) / (F.col("n") - 1)
     out = with_n.select(
-        "department",
+        *area,
         "year",
         "epidemiological_week",
         "total_cases",

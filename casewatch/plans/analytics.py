@@ -280,3 +280,12 @@ def weekly_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def epidemic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department-weeks above the endemic channel of the five previous years."""
     return alerts.epidemic_alerts(_weekly(spark, tables_dir))
+
+
+def district_week_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District-weeks (per department and ubigeo) above the endemic channel of the five previous years."""
+    cases = _cases(spark, tables_dir)
+    weekly = cases.groupBy("department", "ubigeo", "year", "epidemiological_week").agg(
+        marts.cases_where().alias("total_cases")
+    )
+    return alerts.epidemic_alerts(weekly, area=("department", "ubigeo"))

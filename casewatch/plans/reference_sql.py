@@ -494,3 +494,26 @@ SELECT department, year, epidemiological_week, total_cases, n AS history_years,
   n >= 3 AND total_cases > CASE WHEN n > 1 THEN round(s / n + 2 * sqrt(greatest((ss - n * (s / n) * (s / n)) / (n - 1), 0)), 4) END
     AS alert
 FROM stats"""
+
+DISTRICT_WEEK_ALERTS = """WITH weekly AS (
+  SELECT department, ubigeo, year, epidemiological_week, sum(case_count)::BIGINT AS total_cases
+  FROM case_records GROUP BY ALL),
+firsts AS (SELECT department, ubigeo, min(year) AS first_year FROM weekly GROUP BY ALL),
+sums AS (
+  SELECT w.department, w.ubigeo, w.year, w.epidemiological_week, w.total_cases,
+    coalesce(sum(h.total_cases), 0)::DOUBLE AS s,
+    coalesce(sum(h.total_cases * h.total_cases), 0)::DOUBLE AS ss
+  FROM weekly w LEFT JOIN weekly h ON h.department IS NOT DISTINCT FROM w.department
+    AND h.ubigeo IS NOT DISTINCT FROM w.ubigeo
+    AND h.epidemiological_week = w.epidemiological_week AND h.year BETWEEN w.year - 5 AND w.year - 1
+  GROUP BY ALL),
+stats AS (
+  SELECT s.*, least(5, s.year - f.first_year)::INTEGER AS n FROM sums s JOIN firsts f
+    ON f.department IS NOT DISTINCT FROM s.department AND f.ubigeo IS NOT DISTINCT FROM s.ubigeo)
+SELECT department, ubigeo, year, epidemiological_week, total_cases, n AS history_years,
+  CASE WHEN n > 0 THEN round(s / n, 4) END AS channel_mean,
+  CASE WHEN n > 1 THEN round(s / n + 2 * sqrt(greatest((ss - n * (s / n) * (s / n)) / (n - 1), 0)), 4) END
+    AS threshold,
+  n >= 3 AND total_cases > CASE WHEN n > 1 THEN round(s / n + 2 * sqrt(greatest((ss - n * (s / n) * (s / n)) / (n - 1), 0)), 4) END
+    AS alert
+FROM stats"""

@@ -73,6 +73,7 @@ JOBS = {
     "merge_redeliveries": (deliveries.merge_redeliveries, R.MERGED_DELIVERIES),
     "incremental_ingest": (deliveries.incremental_ingest, R.INGESTED_CASES),
     "epidemic_alerts": (analytics.epidemic_alerts, R.EPIDEMIC_ALERTS),
+    "district_week_alerts": (analytics.district_week_alerts, R.DISTRICT_WEEK_ALERTS),
 }
 
 # The feed-reading jobs are slow enough that the odd-rows copy only runs the ones
