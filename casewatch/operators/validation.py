@@ -18,7 +18,6 @@ from casewatch.operators.cleaning import (
     clean_name,
     clean_rows,
     complete,
-    filter_barrier,
     first_missing_key,
     missing_columns,
 )
@@ -76,15 +75,6 @@ def breaks_contract() -> Column:
     return out
 
 
-def contract_breaches() -> Column:
-    """Array of (column_name, rule) structs a cleaned row breaks; empty when it complies."""
-    checks = [
-        F.when(condition, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
-        for c, rule, condition in _breach_checks()
-    ]
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
 def checked_rows(feed: DataFrame) -> DataFrame:
     """Every feed line cleaned, with batch_id, raw_age, age_number, is_complete and violates.
 
@@ -162,17 +152,31 @@ def accepted_cases(feed: DataFrame, status: DataFrame, keep: tuple[str, ...] = (
 
 
 def contract_violations(feed: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per (batch_id, column_name, rule): rows of header-valid batches breaking the contract."""
+    """Per (batch_id, column_name, rule): rows of header-valid batches breaking the contract.
+
+    Every rule is counted per batch in one aggregation (no row filter ahead of
+    it, so nothing is pushed into the cleaning projection); the per-batch row
+    of counts is then unpivoted and rules without violations are dropped.
+    """
+    checks = _breach_checks()
+    labels = [f"{c}|{rule}" for c, rule, _ in checks]
+    rows = checked_rows(feed)
+    counts = rows.groupBy("batch_id").agg(
+        *[F.count_if(F.col("is_complete") & F.coalesce(cond, F.lit(False))).alias(label)
+          for label, (_, _, cond) in zip(labels, checks)]
+    )
     valid = header_report(batches).where("header_ok").select("batch_id")
-    # The barrier keeps the filter out of the cleaning projection.
-    breaches = (
-        filter_barrier(checked_rows(feed))
-        .where("violates")
-        .select("batch_id", F.inline(contract_breaches()))
-        .groupBy("batch_id", "column_name", "rule")
-        .agg(F.count(F.lit(1)).alias("violations"))
+    return (
+        counts.unpivot(["batch_id"], labels, "check", "violations")
+        .where(F.col("violations") > 0)
+        .join(valid, "batch_id", "left_semi")
+        .select(
+            "batch_id",
+            F.split_part(F.col("check"), F.lit("|"), F.lit(1)).alias("column_name"),
+            F.split_part(F.col("check"), F.lit("|"), F.lit(2)).alias("rule"),
+            "violations",
+        )
     )
-    return breaches.join(valid, "batch_id", "left_semi")
 
 
 def quarantine(feed: DataFrame, status: DataFrame) -> DataFrame:
