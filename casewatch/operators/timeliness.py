@@ -20,9 +20,11 @@ def week_end(year: Column | str = "year", week: Column | str = "epidemiological_
     """Saturday that closes epidemiological week `week` of `year`."""
     y = F.col(year) if isinstance(year, str) else year
     w = F.col(week) if isinstance(week, str) else week
+    # Calendar dates exist for years 1-9999 only; other years have no week end.
+    plausible = y.between(2, 9998) & w.between(1, 53)
     jan4 = F.make_date(y, F.lit(1), F.lit(4))
     week1_start = F.date_sub(jan4, F.dayofweek(jan4) - 1)
-    return F.date_add(week1_start, (w - 1) * 7 + 6)
+    return F.when(plausible, F.date_add(week1_start, (w - 1) * 7 + 6))
 
 
 def reporting_delay(cases_with_arrival: DataFrame, accuracy: int = 10_000) -> DataFrame:
