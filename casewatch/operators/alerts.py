@@ -40,7 +40,7 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
         history,
         same_area
         & (F.col("h_week") == F.col("epidemiological_week"))
-        & F.col("h_year").between(F.col("year") - years, F.col("year") - 1),
+        & F.col("h_year").cast("long").between(F.col("year").cast("long") - years, F.col("year").cast("long") - 1),
         "left",
     )
     sums = joined.groupBy(*area, "year", "epidemiological_week", "total_cases").agg(
@@ -49,7 +49,7 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
     )
     with_n = sums.join(first_year, [sums[a].eqNullSafe(first_year[a]) for a in area]).select(
         *[sums[a] for a in area], "year", "epidemiological_week", "total_cases", "s", "ss",
-        F.least(F.lit(years), F.col("year") - F.col("first_year")).cast("int").alias("n"),
+        F.least(F.lit(years).cast("long"), F.col("year").cast("long") - F.col("first_year")).cast("int").alias("n"),
     )
     mean = F.col("s") / F.col("n")
     variance = (F.col("ss") - F.col("n") * mean * mean) / (F.col("n") - 1)

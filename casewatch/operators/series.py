@@ -44,7 +44,7 @@ def yearly_change(yearly: DataFrame) -> DataFrame:
         "department",
         "year",
         "total_cases",
-        F.when(prev_year == F.col("year") - 1, prev_total).alias("prev_year_cases"),
+        F.when(prev_year.cast("long") == F.col("year").cast("long") - 1, prev_total).alias("prev_year_cases"),
     )
     return out.withColumn(
         "change_pct", share_pct(F.col("total_cases") - F.col("prev_year_cases"), "prev_year_cases")
