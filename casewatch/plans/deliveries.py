@@ -147,7 +147,9 @@ class DeliveryTable:
         )
         version = f"v{uuid.uuid4().hex}"
         written = append_table(
-            kept.unionByName(new_rows).withColumn("version", F.lit(version)).repartition("bucket"),
+            # A salt spreads a bucket holding one very large file over several writers.
+            kept.unionByName(new_rows).withColumn("version", F.lit(version))
+            .repartition("bucket", F.pmod(F.xxhash64(*MERGED_COLUMNS), F.lit(8))),
             self.rows_dir,
             partition_by=("bucket", "version"),
         )

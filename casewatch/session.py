@@ -61,8 +61,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    # Hash of every column: deterministic on retry without the sort a round-robin needs.
-    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    # Hash of every column and the row's position in its input split: repeated
+    # identical rows still spread out, and the placement is the same on a retry
+    # (a round-robin would need a sort to be repeatable).
+    position = F.monotonically_increasing_id()
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], position))
 
 
 def build_session(app_name: str = "casewatch", master: str | None = None,
