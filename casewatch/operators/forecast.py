@@ -73,3 +73,44 @@ def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3,
             F.when(use_seasonal, F.lit("seasonal")).otherwise(F.lit("recent_mean")).alias("method"),
         )
     )
+
+
+def forecast_backtest(weekly: DataFrame, origins: int = 4, horizon: int = 4, **options) -> DataFrame:
+    """Forecast error per department, replaying the forecast from `origins` earlier cut-off weeks.
+
+    Cut-offs are the last observed week (weeks 1-52 of any department) minus
+    horizon, 2 x horizon, ...; each forecast sees only the weeks up to its
+    cut-off and is compared with the cases that followed (0 for a week
+    without a row). Output per department: forecasts scored, mean absolute
+    error, mean actual cases and their ratio.
+    """
+    regular = _regular_weeks(weekly).withColumn("idx", week_index())
+    last = regular.agg(F.max("idx")).first()[0]
+    if last is None:
+        return weekly.sparkSession.createDataFrame(
+            [], "department string, forecasts long, mean_abs_error double, mean_actual double, relative_error double"
+        )
+    scored = None
+    for j in range(1, origins + 1):
+        cutoff = last - j * horizon
+        history = regular.where(F.col("idx") <= cutoff).drop("idx")
+        predicted = weekly_case_forecast(history, horizon=horizon, **options).withColumn("origin", F.lit(j))
+        scored = predicted if scored is None else scored.unionByName(predicted)
+    actual = regular.select("department", "idx", F.col("total_cases").alias("actual"))
+    joined = (
+        scored.withColumn("idx", week_index())
+        .join(actual, ["department", "idx"], "left")
+        .withColumn("actual", F.coalesce("actual", F.lit(0)))
+    )
+    return (
+        joined.groupBy("department")
+        .agg(
+            F.count(F.lit(1)).alias("forecasts"),
+            F.round(F.avg(F.abs(F.col("forecast_cases") - F.col("actual"))), 4).alias("mean_abs_error"),
+            F.round(F.avg("actual"), 4).alias("mean_actual"),
+        )
+        .withColumn(
+            "relative_error",
+            F.when(F.col("mean_actual") > 0, F.round(F.col("mean_abs_error") / F.col("mean_actual"), 4)),
+        )
+    )

@@ -277,6 +277,11 @@ def weekly_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.weekly_case_forecast(_weekly(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error per department over four replayed cut-off weeks."""
+    return forecast.forecast_backtest(_weekly(spark, tables_dir))
+
+
 def epidemic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department-weeks above the endemic channel of the five previous years."""
     return alerts.epidemic_alerts(_weekly(spark, tables_dir))

@@ -83,3 +83,28 @@ def test_epidemiological_week_end_dates(spark):
     df = spark.createDataFrame([(2024, 1), (2024, 10), (2021, 1), (2020, 53)], "year int, epidemiological_week int")
     got = [r[0] for r in df.select(timeliness.week_end()).collect()]
     assert got == [dt.date(2024, 1, 6), dt.date(2024, 3, 9), dt.date(2021, 1, 9), dt.date(2021, 1, 2)]
+
+
+def test_backtest_matches_a_brute_force_replay(spark, sf001):
+    weekly = marts.department_weekly(read_cases(spark, sf001))
+    series = defaultdict(dict)
+    for r in weekly.where("epidemiological_week between 1 and 52").collect():
+        series[r.department][r.year * 52 + r.epidemiological_week - 1] = r.total_cases
+    last = max(max(s) for s in series.values())
+    expected = {}
+    for dep, s in series.items():
+        errors, actuals = [], []
+        for j in range(1, 5):
+            history = {i: v for i, v in s.items() if i <= last - 4 * j}
+            if not history:
+                continue
+            hi = max(history)
+            for h, value in _brute_force_forecast(history).items():
+                actual = s.get(hi + h, 0)
+                errors.append(abs(value - actual))
+                actuals.append(actual)
+        expected[dep] = (len(errors), sum(errors) / len(errors))
+    for r in forecast.forecast_backtest(weekly).collect():
+        n, mae = expected[r.department]
+        assert r.forecasts == n
+        assert abs(r.mean_abs_error - mae) < 0.01, (r.department, r.mean_abs_error, mae)
