@@ -21,11 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.series import WEEKS_PER_YEAR, _index_to_week, _regular_weeks, week_index
+from casewatch.session import materialize
 
 
 def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3, window: int = 8) -> DataFrame:
     """Forecast cases for the next `horizon` weeks of every department."""
-    obs = _regular_weeks(weekly).select("department", week_index().alias("idx"), F.col("total_cases").alias("cases"))
+    # The series is read by four branches below; it is small (one row per
+    # department-week), so it is checkpointed once instead of re-aggregated.
+    obs = materialize(
+        _regular_weeks(weekly).select("department", week_index().alias("idx"), F.col("total_cases").alias("cases"))
+    )
     spans = obs.groupBy("department").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
 
     targets = spans.select("department", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
@@ -84,7 +89,7 @@ def forecast_backtest(weekly: DataFrame, origins: int = 4, horizon: int = 4, **o
     without a row). Output per department: forecasts scored, mean absolute
     error, mean actual cases and their ratio.
     """
-    regular = _regular_weeks(weekly).withColumn("idx", week_index())
+    regular = materialize(_regular_weeks(weekly).withColumn("idx", week_index()))
     last = regular.agg(F.max("idx")).first()[0]
     if last is None:
         return weekly.sparkSession.createDataFrame(
