@@ -34,7 +34,7 @@ def tables_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
 def test_job_runs(spark, tables_dir, job):
-    if job.__name__ in ("week_gaps", "week_gaps_by_department", "weekly_case_forecast"):
+    if job.__name__ in ("week_gaps", "week_gaps_by_department"):
         pytest.skip("spans billions of weeks between the extreme years by design")
     job(spark, tables_dir).collect()
 
