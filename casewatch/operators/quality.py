@@ -140,7 +140,7 @@ def unmapped_diseases(cases: DataFrame) -> DataFrame:
 AGE_FAILURE_REASONS = ("missing_value", "unparseable_value", "missing_unit", "unknown_unit")
 
 
-def age_parse_failures(cases_with_raw_age: DataFrame, raw_age: str = "edad") -> DataFrame:
+def age_parse_failures(cases_with_raw_age: DataFrame, raw_age: str = "raw_age") -> DataFrame:
     """Why loaded rows have no age in years, first applicable reason per row, four rows always.
 
     Expects the cleaned rows plus the raw age text in column `raw_age`.
