@@ -66,3 +66,14 @@ def test_file_load_rejects_a_file_missing_columns(spark, scratch):
     assert report.rows_loaded == 2
     status = {r.batch_id: r.reason for r in report.status.collect()}
     assert status == {1: None, 2: "invalid_header"}
+
+
+def test_short_lines_pad_with_nulls_and_header_only_files_add_nothing(spark, scratch):
+    header = list(RAW_COLUMNS)
+    short = _line(raw_row(), header)[:10]
+    _write(f"{scratch}/batch_id=1", "a.csv", header, [short])
+    _write(f"{scratch}/batch_id=2", "b.csv", header, [])
+    rows = read_feed_files(spark, f"{scratch}/*/*").collect()
+    assert len(rows) == 1
+    assert rows[0].ubigeo == "200101"
+    assert (rows[0].localcod, rows[0].edad, rows[0].tipo_edad, rows[0].sexo) == (None, None, None, None)
