@@ -55,6 +55,7 @@ class MartState:
     name: str
     keys: tuple[str, ...]
     measures: Callable[[], dict]
+    publish: Callable[[DataFrame], DataFrame] | None = None
 
     def partial(self, cases: DataFrame) -> DataFrame:
         return cases.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.measures().items()])
@@ -95,7 +96,10 @@ NATIONAL_STATE = MartState(
 )
 
 DEPARTMENT_STATE = MartState(
-    "department_totals", ("department",), lambda: {"total_cases": F.sum("case_count").cast("long")}
+    "department_totals",
+    ("department",),
+    lambda: {"total_cases": F.sum("case_count").cast("long")},
+    publish=lambda state: top_k(state.select("department", "total_cases"), 10),
 )
 
 
@@ -124,9 +128,13 @@ class FeedStreamSink:
             validation.quarantine(micro, status).write.mode("overwrite").parquet(f"{self.root}/quarantine/epoch={epoch}")
         for mart in self.marts:
             previous = self._state(spark, mart, epoch - 1)
-            mart.merge(previous, mart.partial(cases)).write.mode("overwrite").parquet(
-                f"{self.root}/{mart.name}/epoch={epoch}"
-            )
+            state_path = f"{self.root}/{mart.name}/epoch={epoch}"
+            mart.merge(previous, mart.partial(cases)).write.mode("overwrite").parquet(state_path)
+            if mart.publish is not None:
+                # The refreshed view of this batch (e.g. the current top ten), kept per batch id.
+                mart.publish(spark.read.parquet(state_path)).write.mode("overwrite").parquet(
+                    f"{self.root}/{mart.name}_published/epoch={epoch}"
+                )
 
     def _state(self, spark: SparkSession, mart: MartState, epoch: int) -> DataFrame | None:
         if epoch < 0:
@@ -192,10 +200,12 @@ def streamed_national_weekly(spark: SparkSession, root: str) -> DataFrame:
     return state.select("year", "epidemiological_week", "total_cases", "mild_cases", "alert_cases", "severe_cases")
 
 
-def streamed_top_departments(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The current top-k departments by cases, ties by name."""
-    state = current_state(spark, root, DEPARTMENT_STATE)
-    if state is None:
-        state = spark.createDataFrame([], "department string, total_cases long")
-    return top_k(state.select("department", "total_cases"), k)
+def streamed_top_departments(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking the stream published after its latest micro-batch (top ten, ties by name)."""
+    try:
+        published = spark.read.parquet(f"{root}/{DEPARTMENT_STATE.name}_published")
+    except AnalysisException:
+        return spark.createDataFrame([], "department string, total_cases long")
+    latest = published.agg(F.max("epoch")).scalar()
+    return published.where(F.col("epoch") == latest).select("department", "total_cases")
 
