@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import decontamination, exact_duplicates, mixing, near_duplicates, quality
+from casewatch.llm import decontamination, exact_duplicates, mixing, near_duplicates, quality, web_archive
 from casewatch.llm.labels import fold
 
 # A document is kept as good from this score on.
@@ -29,6 +29,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, repeated pages as revisits."""
+    pages = _table(spark, tables_dir, "pages")
+    records = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("target_uri"), F.col("html").alias("payload"))
+    return web_archive.archived_payloads(records).withColumnRenamed("record_id", "page_id")
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of all documents with the same text."""
     return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))

@@ -44,7 +44,7 @@ def new_file(folder: str, suffix: str):
     system, path = _resolve(folder)
     system.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    with system.open_output_stream(f"{path}/{name}") as stream:
+    with system.open_output_stream(f"{path}/{name}", compression=None) as stream:
         yield f"{folder}/{name}", stream
 
 
