@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import decontamination, exact_duplicates, mixing, near_duplicates, quality, web_archive
+from casewatch.llm import (
+    decontamination, exact_duplicates, language_model, mixing, near_duplicates, quality, toxicity, web_archive,
+)
 from casewatch.llm.labels import fold
 
 # A document is kept as good from this score on.
 GOOD_QUALITY = 0.3
 
+# A document is reported as toxic from this score on.
+TOXIC = 0.7
+
 # The corpus tree: kind of document by length, then language, then source.
 # Sources share equally, so a source that delivers most of the text does not dominate.
 MIX_WEIGHTS = {
@@ -60,6 +65,27 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, from labels outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 3) == 1
+    model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels"), "toxic", ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is to a model of the documents outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        language_model.text_scores(model, F.col("text")).alias("scores"),
+    )
+    return scored.select("doc_id", "held_out", "train_tokens", "scores.*")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
