@@ -107,7 +107,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def shared_buckets(sketches: DataFrame) -> DataFrame:
     """Rows of the buckets with several documents, with how central each document is.
 
     The text from which a group of near copies stems shares more buckets with
@@ -158,7 +158,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
+def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of the confirmed links; turns go on until one finds no new link."""
     links = components = None
     turn = 0
@@ -193,13 +193,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         full.drop("bands").join(repeated, same_set).where("doc_id <> first_id").select("doc_id", "first_id"), "copies"
     )
     distinct = full.join(copies, "doc_id", "left_anti")
-    members = _shared_buckets(distinct)
+    members = shared_buckets(distinct)
     wanted = store(members.select("doc_id").distinct(), "wanted")
     sets = store(
         texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"),
         "sets",
     )
-    components = _linked(members, sets)
+    components = linked_sets(members, sets)
     first = F.coalesce("first_id", "doc_id")
     found = F.coalesce("component", "first_id", "doc_id")
     return (
