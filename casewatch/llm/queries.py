@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm import (
-    decontamination, exact_duplicates, language_model, mixing, near_duplicates, quality, toxicity, web_archive,
+    chat_roles, decontamination, exact_duplicates, language_model, mixing, near_duplicates, quality,
+    repeated_paragraphs, toxicity, web_archive,
 )
 from casewatch.llm.labels import fold
 
@@ -41,6 +42,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archive.archived_payloads(records).withColumnRenamed("record_id", "page_id")
 
 
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with legal roles, rendered turn by turn."""
+    return chat_roles.repair_roles(_table(spark, tables_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that stands, nearly the same, in another place of the corpus."""
+    return repeated_paragraphs.repeated_paragraphs(_table(spark, tables_dir, "documents"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of all documents with the same text."""
     return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))
