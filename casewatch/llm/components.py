@@ -12,10 +12,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every node that has a link.
 
     `links` has the columns `a` and `b`; direction, repeats and loops do not
-    matter. Returns (`node`, `component`). Each round takes the smallest label among a node and its neighbours
-    and then follows that label's own label, so the number of rounds grows with
-    the logarithm of a component's width. Nothing passes through the driver but
-    the number of changed nodes.
+    matter. Returns (`node`, `component`). Each round takes the smallest label
+    among a node and its neighbours and then follows that label's own label, so
+    the number of rounds grows with the logarithm of a component's width. Nothing
+    passes through the driver but whether a label changed.
     """
     both = store(
         links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),

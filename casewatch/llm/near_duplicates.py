@@ -101,10 +101,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), True))
             for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles"), strict=True)
         ]
-        yield pa.record_batch({
-            "a": batch.column("a"), "b": batch.column("b"), "a_size": batch.column("a_size"),
-            "b_size": batch.column("b_size"), "shared": pa.array(shared, pa.int64()),
-        })
+        yield batch.drop_columns(["a_shingles", "b_shingles"]).append_column("shared", pa.array(shared, pa.int64()))
 
 
 def shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -120,54 +117,62 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return store(shared.drop("size").join(central, "doc_id"), "members")
 
 
-def _stars(members: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Pair each bucket's hub with the members that no link connects to it yet.
+def _stars(members: DataFrame, turn: int) -> DataFrame:
+    """The members of buckets that still hold several components, each with its bucket's hub.
 
     Later turns draw other hubs, for documents that resemble part of a group but
-    not its centre. Pairs whose sizes rule out a link are left out.
+    not its centre.
     """
-    if components is None:
-        members = members.withColumn("component", F.col("doc_id"))
-    else:
-        known = components.withColumnRenamed("node", "doc_id")
-        members = members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     order = F.xxhash64("doc_id", "band", F.lit(turn)) if turn else -F.col("central")
     hub = F.min(F.struct(order.alias("place"), "doc_id", "n_shingles", "component")).alias("hub")
     hubs = members.groupBy("band").agg(hub, F.min("component").alias("low"), F.max("component").alias("high"))
-    return (
-        members.join(hubs.where("low < high").select("band", "hub"), "band")
-        .where("component <> hub.component")
-        .where("100 * least(n_shingles, hub.n_shingles) >= 75 * greatest(n_shingles, hub.n_shingles)")
-        .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-        .distinct()
-    )
+    return members.join(hubs.where("low < high").select("band", "hub"), "band")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        size = (F.length("shingles") / 8).cast("long")
-        return sets.select(
-            F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"), size.alias(f"{name}_size")
-        )
+def _confirmed(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components (`a`, `b`), by pairs whose full shingle sets are similar enough.
 
+    Pairs whose sizes rule out a link are not compared.
+    """
+    pairs = (
+        stars.where("component <> hub.component")
+        .where("100 * least(n_shingles, hub.n_shingles) >= 75 * greatest(n_shingles, hub.n_shingles)")
+        .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), F.col("component").alias("a_part"),
+                F.col("hub.component").alias("b_part"), F.col("n_shingles").alias("a_size"),
+                F.col("hub.n_shingles").alias("b_size"))
+        .dropDuplicates(["a", "b"])
+    )
+    a, b = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in "ab")
+    schema = "a_part long, b_part long, a_size long, b_size long, shared long"
     return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .mapInArrow(_overlaps, "a long, b long, a_size long, b_size long, shared long")
-        .where("100 * shared >= 75 * (a_size + b_size - shared)").select("a", "b")
+        pairs.join(a, "a").join(b, "b").drop("a", "b").mapInArrow(_overlaps, schema)
+        .where("100 * shared >= 75 * (a_size + b_size - shared)")
+        .select(F.col("a_part").alias("a"), F.col("b_part").alias("b")).distinct()
     )
 
 
 def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components of the confirmed links; turns go on until one finds no new link."""
-    links = components = None
-    turn = 0
+    """The component of every linked document; turns go on until one finds no new link.
+
+    A turn works on the buckets that the turns before left in several components.
+    """
+    members, labels, turn = members.withColumn("component", F.col("doc_id")), None, 0
     while True:
-        found = store(_confirmed(_stars(members, components, turn), sets), "links")
-        if turn and found.isEmpty():
-            return components
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        stars = store(_stars(members, turn), "stars")
+        found = store(_confirmed(stars, sets), "links")
+        if found.isEmpty() and turn:
+            return labels
+        moved = connected_components(found)
+        new = moved.select(F.col("node").alias("component"), F.col("component").alias("new"))
+        if labels is None:
+            labels = moved
+        else:
+            # A component that had a single document is not among the labels yet.
+            alone = moved.join(labels, "node", "left_anti")
+            labels = labels.join(new, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+            labels = store(labels.union(alone), "labels")
+        members = stars.drop("hub").join(new, "component", "left")
+        members = members.withColumn("component", F.coalesce("new", "component")).drop("new")
         turn += 1
 
 
