@@ -88,7 +88,7 @@ def test_feed_jobs_run_on_extreme_values(spark, feed_dir):
     assert (1, "age_value", "out_of_range") in breaches and (2, "locality", "too_long") in breaches
     loaded = results["ingest_feed"]
     # U+FEFF is not whitespace to the strip rules, so it stays inside a value.
-    assert len(loaded) == 2 and {r.department for r in loaded} == {"﻿LIMA", "PIURA"}
+    assert len(loaded) == 2 and {r.department for r in loaded} == {"﻿LIMA", "ALTOBRÍO"}
     assert {r.sex for r in loaded} == {"F"}
     completeness = results["load_completeness"][0]
     assert (completeness.source_rows, completeness.loaded_rows) == (6, 2)

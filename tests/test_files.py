@@ -37,12 +37,12 @@ def test_files_bind_their_own_headers_and_keep_values(spark, scratch):
     _write(f"{scratch}/batch_id=1", "a.csv", standard, [_line(a, standard)])
     _write(f"{scratch}/batch_id=2", "b.csv", [h.upper() for h in shuffled], [_line(b, shuffled)])
     rows = {r.ubigeo: r for r in read_feed_files(spark, f"{scratch}/*/*").collect()}
-    assert rows["200101"].localidad == 'x"y;z'
-    assert rows["200101"].provincia == "  spaced  "
-    assert rows["200101"].edad is None
+    assert rows["071203"].localidad == 'x"y;z'
+    assert rows["071203"].provincia == "  spaced  "
+    assert rows["071203"].edad is None
     assert rows["010101"].localidad == "two\nlines"
     assert rows["010101"].sexo == " NA "
-    assert rows["010101"].departamento == "Piura"
+    assert rows["010101"].departamento == "Altobrío"
 
 
 def test_a_line_with_too_many_fields_fails(spark, scratch):
@@ -75,5 +75,5 @@ def test_short_lines_pad_with_nulls_and_header_only_files_add_nothing(spark, scr
     _write(f"{scratch}/batch_id=2", "b.csv", header, [])
     rows = read_feed_files(spark, f"{scratch}/*/*").collect()
     assert len(rows) == 1
-    assert rows[0].ubigeo == "200101"
+    assert rows[0].ubigeo == "071203"
     assert (rows[0].localcod, rows[0].edad, rows[0].tipo_edad, rows[0].sexo) == (None, None, None, None)
