@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators import alerts, approx, forecast, marts, quality, rankings, reports, series
+from casewatch.session import materialize
 from casewatch.sources.tables import read_cases
 
 
@@ -117,7 +118,7 @@ def latest_year_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly series in the latest year of that year's top five departments."""
-    return rankings.latest_year_trend(_weekly(spark, tables_dir))
+    return rankings.latest_year_trend(materialize(_weekly(spark, tables_dir)))
 
 
 def peak_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +204,7 @@ def leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage and leaders as one row."""
-    return reports.executive_summary(_cases(spark, tables_dir))
+    return reports.summary_from_weekly(materialize(_weekly(spark, tables_dir)))
 
 
 def severity_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def write_layout(cases: DataFrame, path: str, partitions: int | None = None,
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
     """The laid-out table with the case schema and column order (year comes back from the folders)."""
-    df = spark.read.option("basePath", path).parquet(path)
+    df = spark.read.schema(CASE_SCHEMA).option("basePath", path).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CASE_SCHEMA.fields])
 
 

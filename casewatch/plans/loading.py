@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from casewatch.functions import share_pct
 from casewatch.operators import quality, timeliness, validation
 from casewatch.schema import CASE_COLUMNS
-from casewatch.session import broadcast_if_small, materialize, scratch_dir, spread
+from casewatch.session import broadcast_if_small, materialize, scratch_dir
 from casewatch.sources.delimited import deliveries_from_files
 from casewatch.sources.tables import read_table, replace_table
 
@@ -41,7 +41,7 @@ class LoadReport:
 
 def read_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw feed lines and the delivery records stored in `tables_dir`."""
-    return spread(read_table(spark, tables_dir, FEED_TABLE)), read_table(spark, tables_dir, BATCHES_TABLE)
+    return read_table(spark, tables_dir, FEED_TABLE), read_table(spark, tables_dir, BATCHES_TABLE)
 
 
 def stage_checked(feed: DataFrame) -> DataFrame:
@@ -175,4 +175,4 @@ def load_feed_files(spark: SparkSession, paths: str | list[str], table: str, roo
     header of each file decides whether its delivery binds.
     """
     feed, batches = deliveries_from_files(spark, paths)
-    return load_feed(spread(feed), batches, table, root)
+    return load_feed(feed, batches, table, root)

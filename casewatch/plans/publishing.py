@@ -141,8 +141,8 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_reports) and can be run alone on an existing table.
     """
     feed, batches = read_feed(spark, tables_dir)
-    load = load_feed(feed, batches, "cases", scratch_dir(spark, "warehouse"))
-    source = register_case_table(spark, load.location)
-    publish_mart_views(spark, source)
-    run = write_reports(spark.table(source).select(*CASE_COLUMNS), scratch_dir(spark, "reports"))
+    load_feed(feed, batches, "cases", scratch_dir(spark, "warehouse"))
+    # The views read the catalog table, so a later load shows through.
+    publish_mart_views(spark, "cases")
+    run = write_reports(spark.table("cases").select(*CASE_COLUMNS), scratch_dir(spark, "reports"))
     return spark.read.parquet(run.locations["executive_summary"])

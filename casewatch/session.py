@@ -52,22 +52,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has task slots.
-
-    A large input already arrives in many splits and is returned unchanged; a
-    small file with a single row group would otherwise be cleaned by one task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hash of every column and the row's position in its input split: repeated
-    # identical rows still spread out, and the placement is the same on a retry
-    # (a round-robin would need a sort to be repeatable).
-    position = F.monotonically_increasing_id()
-    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], position))
-
-
 def build_session(app_name: str = "casewatch", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """SparkSession with adaptive execution on, the UI off and UTC session time."""
