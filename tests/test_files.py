@@ -45,9 +45,10 @@ def test_files_bind_their_own_headers_and_keep_values(spark, scratch):
     assert rows["010101"].departamento == "Altobrío"
 
 
-def test_a_line_with_too_many_fields_fails(spark, scratch):
+@pytest.mark.parametrize("surplus", [["extra"], [""], ["", "", "X"], ["", '"a;b"']])
+def test_a_line_with_too_many_fields_fails(spark, scratch, surplus):
     header = list(RAW_COLUMNS)
-    _write(f"{scratch}/batch_id=1", "a.csv", header, [_line(raw_row(), header) + ["extra"]])
+    _write(f"{scratch}/batch_id=1", "a.csv", header, [_line(raw_row(), header) + surplus])
     with pytest.raises(Exception, match="more fields than the header"):
         read_feed_files(spark, f"{scratch}/*/*").collect()
 
