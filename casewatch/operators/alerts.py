@@ -2,9 +2,12 @@
 
 For an area-week (a department by default, or a district code), the endemic channel is built from the same week of the
 previous `years` years that lie inside the department's observed span
-(a year without cases in that week counts as 0). The threshold is the mean plus
-`k` sample standard deviations; a week is an alert when its cases exceed the
-threshold and at least `min_years` earlier years are available.
+(a year without cases in that week counts as 0). Week 53 is compared only with
+years that have one, which are those with a case in week 53 anywhere in the
+table. The threshold is the mean plus `k` sample standard deviations; a week is
+an alert when its cases exceed the threshold, number at least `min_cases`, and at
+least `min_years` earlier years are available. Week numbers outside 1-53 have no
+channel and are never alerts.
 
 The history join is an equi-join on (department, week) with a year range, so
 each week meets at most `years` earlier weeks; all inputs are marts bounded by
@@ -16,16 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.session import materialize
+
 
 def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years: int = 3,
-                    area: tuple[str, ...] = ("department",)) -> DataFrame:
+                    area: tuple[str, ...] = ("department",), min_cases: int = 5) -> DataFrame:
     """Every area-week with cases, its channel mean and threshold, and whether it is an alert.
 
     `weekly` holds one row per (area..., year, epidemiological_week) with
     total_cases; the area is the department by default.
     """
     area = list(area)
-    current = weekly.select(*area, "year", "epidemiological_week", "total_cases")
+    weekly = materialize(weekly.select(*area, "year", "epidemiological_week", "total_cases"))
     first_year = weekly.groupBy(*area).agg(F.min("year").alias("first_year"))
     history = weekly.select(
         *[F.col(a).alias(f"h_{a}") for a in area],
@@ -36,7 +41,7 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
     same_area = F.lit(True)
     for a in area:
         same_area = same_area & F.col(f"h_{a}").eqNullSafe(F.col(a))
-    joined = current.join(
+    joined = weekly.join(
         history,
         same_area
         & (F.col("h_week") == F.col("epidemiological_week"))
@@ -47,9 +52,25 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
         F.coalesce(F.sum("h_cases"), F.lit(0)).cast("double").alias("s"),
         F.coalesce(F.sum(F.col("h_cases") * F.col("h_cases")), F.lit(0)).cast("double").alias("ss"),
     )
-    with_n = sums.join(first_year, [sums[a].eqNullSafe(first_year[a]) for a in area]).select(
-        *[sums[a] for a in area], "year", "epidemiological_week", "total_cases", "s", "ss",
-        F.least(F.lit(years).cast("long"), F.col("year").cast("long") - F.col("first_year")).cast("int").alias("n"),
+    # For each year, the years before it that have a week 53: at most `years` of them.
+    long_year = F.col("year").cast("long")
+    long_years = (
+        weekly.where("epidemiological_week = 53").select(long_year.alias("long_year")).distinct()
+        .select("long_year", F.explode(F.sequence(F.col("long_year") + 1, F.col("long_year") + years)).alias("to_year"))
+        .groupBy("to_year").agg(F.collect_list("long_year").alias("long_years"))
+    )
+    week = F.col("epidemiological_week")
+    earlier_years = (
+        F.when(week.between(1, 52), F.least(F.lit(years).cast("long"), long_year - F.col("first_year")))
+        .when(week == 53, F.size(F.filter(F.coalesce("long_years", F.array().cast("array<long>")),
+                                          lambda y: y >= F.col("first_year"))))
+        .otherwise(0)
+    )
+    with_n = (
+        sums.join(first_year, [sums[a].eqNullSafe(first_year[a]) for a in area])
+        .join(long_years, long_year == F.col("to_year"), "left")
+        .select(*[sums[a] for a in area], "year", "epidemiological_week", "total_cases", "s", "ss",
+                earlier_years.cast("int").alias("n"))
     )
     mean = F.col("s") / F.col("n")
     variance = (F.col("ss") - F.col("n") * mean * mean) / (F.col("n") - 1)
@@ -63,5 +84,8 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
         F.when(F.col("n") > 1, F.round(mean + k * F.sqrt(F.greatest(variance, F.lit(0.0))), 4)).alias("threshold"),
     )
     return out.withColumn(
-        "alert", (F.col("history_years") >= min_years) & (F.col("total_cases") > F.col("threshold"))
+        "alert",
+        (F.col("history_years") >= min_years)
+        & (F.col("total_cases") >= min_cases)
+        & (F.col("total_cases") > F.col("threshold")),
     )
