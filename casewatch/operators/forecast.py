@@ -1,7 +1,8 @@
 """Short-term forecast of weekly cases per department from the weekly history.
 
 Method (seasonal profile scaled by the current level), per department, for
-the `horizon` weeks after its last observed week (weeks 1-52 in order):
+the `horizon` weeks after the last week of the whole table (weeks 1-52 in order;
+cases of a week 53 count in week 52, and a silent week counts as 0):
 
 * seasonal(t): mean of the cases in the same week of up to `seasons` earlier
   years that fall inside the department's observed span (a week without a row
@@ -20,18 +21,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.series import WEEKS_PER_YEAR, _index_to_week, _regular_weeks, week_index
+from casewatch.operators.series import WEEKS_PER_YEAR, _index_to_week, week_index
 from casewatch.session import materialize
 
 
-def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3, window: int = 8) -> DataFrame:
-    """Forecast cases for the next `horizon` weeks of every department."""
-    # The series is read by four branches below; it is small (one row per
-    # department-week), so it is checkpointed once instead of re-aggregated.
-    obs = materialize(
-        _regular_weeks(weekly).select("department", week_index().alias("idx"), F.col("total_cases").alias("cases"))
+def _indexed_weeks(weekly: DataFrame) -> DataFrame:
+    """department, idx and cases, with week 53 added to week 52; impossible week numbers have no place in time."""
+    week = F.least("epidemiological_week", F.lit(WEEKS_PER_YEAR))
+    return (
+        weekly.where(F.col("epidemiological_week").between(1, WEEKS_PER_YEAR + 1))
+        .groupBy("department", week_index(week=week).alias("idx"))
+        .agg(F.sum("total_cases").alias("cases"))
     )
-    spans = obs.groupBy("department").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+
+
+def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3, window: int = 8) -> DataFrame:
+    """Forecast cases for the next `horizon` weeks of every department, the same weeks for all."""
+    obs = materialize(_indexed_weeks(weekly))
+    return _forecast(obs, obs.agg(F.max("idx")).first()[0], horizon, seasons, window)
+
+
+def _forecast(obs: DataFrame, last: int | None, horizon: int, seasons: int = 3, window: int = 8) -> DataFrame:
+    """Forecast the weeks after index `last` from the weeks up to it."""
+    spans = obs.groupBy("department").agg(F.min("idx").alias("lo")).withColumn("hi", F.lit(last).cast("long"))
 
     targets = spans.select("department", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     targets = targets.withColumn("t", F.col("hi") + F.col("horizon"))
@@ -72,7 +84,7 @@ def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3,
             "department",
             *_index_to_week(F.col("t")),
             F.col("horizon").cast("int").alias("horizon"),
-            F.round(F.when(use_seasonal, F.col("seasonal") * ratio).otherwise(F.col("recent_mean")), 2).alias(
+            F.round(F.when(use_seasonal, F.col("seasonal") * ratio).otherwise(F.coalesce("recent_mean", F.lit(0.0))), 2).alias(
                 "forecast_cases"
             ),
             F.when(use_seasonal, F.lit("seasonal")).otherwise(F.lit("recent_mean")).alias("method"),
@@ -83,14 +95,14 @@ def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3,
 def forecast_backtest(weekly: DataFrame, origins: int = 4, horizon: int = 4, **options) -> DataFrame:
     """Forecast error per department, replaying the forecast from `origins` earlier cut-off weeks.
 
-    Cut-offs are the last observed week (weeks 1-52 of any department) minus
+    Cut-offs are the last observed week of any department minus
     horizon, 2 x horizon, ...; each forecast sees only the weeks up to its
     cut-off and is compared with the cases that followed (0 for a week
     without a row). Output per department: forecasts scored, mean absolute
     error, mean actual cases and their ratio.
     """
-    regular = materialize(_regular_weeks(weekly).withColumn("idx", week_index()))
-    last = regular.agg(F.max("idx")).first()[0]
+    obs = materialize(_indexed_weeks(weekly))
+    last = obs.agg(F.max("idx")).first()[0]
     if last is None:
         return weekly.sparkSession.createDataFrame(
             [], "department string, forecasts long, mean_abs_error double, mean_actual double, relative_error double"
@@ -98,10 +110,9 @@ def forecast_backtest(weekly: DataFrame, origins: int = 4, horizon: int = 4, **o
     scored = None
     for j in range(1, origins + 1):
         cutoff = last - j * horizon
-        history = regular.where(F.col("idx") <= cutoff).drop("idx")
-        predicted = weekly_case_forecast(history, horizon=horizon, **options).withColumn("origin", F.lit(j))
+        predicted = _forecast(obs.where(F.col("idx") <= cutoff), cutoff, horizon, **options)
         scored = predicted if scored is None else scored.unionByName(predicted)
-    actual = regular.select("department", "idx", F.col("total_cases").alias("actual"))
+    actual = obs.withColumnRenamed("cases", "actual")
     joined = (
         scored.withColumn("idx", week_index())
         .join(actual, ["department", "idx"], "left")

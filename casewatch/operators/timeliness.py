@@ -8,9 +8,11 @@ week to the arrival of the delivery that carried it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.session import broadcast_if_small, materialize
+
 # Delays (in days) used for the completeness shares of the report.
 PROMPT_DAYS = 28
 LATE_DAYS = 56
@@ -27,21 +29,49 @@ def week_end(year: Column | str = "year", week: Column | str = "epidemiological_
     return F.when(plausible, F.date_add(week1_start, (w - 1) * 7 + 6))
 
 
-def reporting_delay(cases_with_arrival: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def reporting_delay(arrivals: DataFrame) -> DataFrame:
     """Per department and year: cases, median, 90th percentile and maximum delay, and timeliness shares.
 
-    Expects case rows with a `received_at` timestamp. Weeks outside 1-53 have
-    no calendar date and are left out.
+    Takes the rows of `first_arrivals`. Cases whose week is not in the calendar
+    have no delay; they are counted in `undated_cases` alone.
     """
-    rows = cases_with_arrival.where(F.col("epidemiological_week").between(1, 53)).withColumn(
-        "delay_days", F.datediff(F.to_date("received_at"), week_end())
-    )
-    q = F.percentile_approx("delay_days", [0.5, 0.9], accuracy)
+    rows = arrivals.withColumn("delay_days", F.datediff(F.to_date("received_at"), week_end()))
+    delay, n = F.col("delay_days"), F.col("new_cases")
+
+    def cases(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    q = F.percentile("delay_days", [0.5, 0.9], n)
+    dated = cases(delay.isNotNull())
     return rows.groupBy("department", "year").agg(
-        F.count(F.lit(1)).alias("cases"),
-        q[0].cast("int").alias("median_delay_days"),
-        q[1].cast("int").alias("p90_delay_days"),
+        dated.alias("cases"),
+        q[0].alias("median_delay_days"),
+        q[1].alias("p90_delay_days"),
         F.max("delay_days").alias("max_delay_days"),
-        F.round(F.avg((F.col("delay_days") <= PROMPT_DAYS).cast("double")) * 100, 2).alias("within_4_weeks_pct"),
-        F.count_if(F.col("delay_days") > LATE_DAYS).alias("late_cases"),
+        F.when(dated > 0, F.round(cases(delay <= PROMPT_DAYS) / dated * 100, 2)).alias("within_4_weeks_pct"),
+        cases(delay > LATE_DAYS).alias("late_cases"),
+        cases(delay.isNull()).alias("undated_cases"),
+    )
+
+
+def first_arrivals(cases: DataFrame, batches: DataFrame) -> DataFrame:
+    """`new_cases` per delivery, department, year and week, each case at its first arrival.
+
+    A file that is delivered again repeats its lines. Of equal lines, a later
+    delivery adds only those beyond the most that an earlier one held. Lines of
+    files delivered once are counted without being compared.
+    """
+    of_file = Window.partitionBy("file_name")
+    deliveries = materialize(
+        batches.select("batch_id", "file_name", "received_at", (F.count("*").over(of_file) > 1).alias("resent"))
+    )
+    line = F.struct(*[c for c in cases.columns if c != "batch_id"])
+    keys = ["file_name", "department", "year", "epidemiological_week", "line"]
+    held = (
+        cases.withColumn("line", line).join(broadcast_if_small(deliveries), "batch_id")
+        .withColumn("line", F.when(F.col("resent"), F.col("line")))
+        .groupBy(*keys, "batch_id", "received_at").agg(F.count("*").alias("held"))
     )
+    earlier = Window.partitionBy(*keys).orderBy("received_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("held") - F.coalesce(F.max("held").over(earlier), F.lit(0))
+    return held.withColumn("new_cases", new).where("new_cases > 0").drop("line", "held")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from casewatch.functions import share_pct
 from casewatch.operators import quality, timeliness, validation
 from casewatch.schema import CASE_COLUMNS
-from casewatch.session import broadcast_if_small, materialize, scratch_dir
+from casewatch.session import scratch_dir
 from casewatch.sources.delimited import deliveries_from_files
 from casewatch.sources.tables import read_table, replace_table
 
@@ -164,8 +164,7 @@ def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after their epidemiological week loaded cases reached the feed, per department and year."""
     feed, batches = read_feed(spark, tables_dir)
     cases, _ = accepted_and_status(feed, batches)
-    arrivals = broadcast_if_small(materialize(batches.select("batch_id", "received_at")))
-    return timeliness.reporting_delay(cases.join(arrivals, "batch_id"))
+    return timeliness.reporting_delay(timeliness.first_arrivals(cases, batches))
 
 
 def load_feed_files(spark: SparkSession, paths: str | list[str], table: str, root: str) -> LoadReport:

@@ -37,8 +37,16 @@ def test_approx_age_quantiles_within_one_percent_rank(spark, sf001):
             assert lo <= got <= hi, (r.department, q, got, lo, hi)
 
 
-def _brute_force_forecast(series: dict[int, int], horizon=4, seasons=3, window=8):
-    lo, hi = min(series), max(series)
+def _series(weekly) -> dict[str, dict[int, int]]:
+    """Cases by department and week index; week 53 counts in week 52."""
+    series = defaultdict(lambda: defaultdict(int))
+    for r in weekly.where("epidemiological_week between 1 and 53").collect():
+        series[r.department][r.year * 52 + min(r.epidemiological_week, 52) - 1] += r.total_cases
+    return series
+
+
+def _brute_force_forecast(series: dict[int, int], hi: int, horizon=4, seasons=3, window=8):
+    lo = min(series)
     recent = sum(series.get(i, 0) for i in range(hi - window + 1, hi + 1))
     past = [sum(series.get(i, 0) for i in range(e - window + 1, e + 1))
             for e in (hi - 52 * k for k in range(1, seasons + 1)) if e - window + 1 >= lo]
@@ -56,13 +64,13 @@ def _brute_force_forecast(series: dict[int, int], horizon=4, seasons=3, window=8
 
 def test_forecast_matches_a_brute_force_computation(spark, sf001):
     weekly = marts.department_weekly(read_cases(spark, sf001))
-    series = defaultdict(dict)
-    for r in weekly.where("epidemiological_week between 1 and 52").collect():
-        series[r.department][r.year * 52 + r.epidemiological_week - 1] = r.total_cases
+    series = _series(weekly)
+    last = max(max(s) for s in series.values())
     got = forecast.weekly_case_forecast(weekly).collect()
     assert len(got) == 4 * len(series)
     for r in got:
-        expected = _brute_force_forecast(series[r.department])[r.horizon]
+        assert r.year * 52 + r.epidemiological_week - 1 == last + r.horizon
+        expected = _brute_force_forecast(series[r.department], last)[r.horizon]
         assert abs(r.forecast_cases - expected) < 0.011, (r.department, r.horizon, r.forecast_cases, expected)
 
 
@@ -87,9 +95,7 @@ def test_epidemiological_week_end_dates(spark):
 
 def test_backtest_matches_a_brute_force_replay(spark, sf001):
     weekly = marts.department_weekly(read_cases(spark, sf001))
-    series = defaultdict(dict)
-    for r in weekly.where("epidemiological_week between 1 and 52").collect():
-        series[r.department][r.year * 52 + r.epidemiological_week - 1] = r.total_cases
+    series = _series(weekly)
     last = max(max(s) for s in series.values())
     expected = {}
     for dep, s in series.items():
@@ -98,8 +104,8 @@ def test_backtest_matches_a_brute_force_replay(spark, sf001):
             history = {i: v for i, v in s.items() if i <= last - 4 * j}
             if not history:
                 continue
-            hi = max(history)
-            for h, value in _brute_force_forecast(history).items():
+            hi = last - 4 * j
+            for h, value in _brute_force_forecast(history, hi).items():
                 actual = s.get(hi + h, 0)
                 errors.append(abs(value - actual))
                 actuals.append(actual)
@@ -108,3 +114,19 @@ def test_backtest_matches_a_brute_force_replay(spark, sf001):
         n, mae = expected[r.department]
         assert r.forecasts == n
         assert abs(r.mean_abs_error - mae) < 0.01, (r.department, r.mean_abs_error, mae)
+
+
+def test_a_resent_line_counts_once_at_its_first_arrival(spark):
+    batches = spark.createDataFrame(
+        [(1, "a.csv", dt.datetime(2024, 1, 16)), (2, "a.csv", dt.datetime(2024, 7, 16)), (3, "b.csv", dt.datetime(2024, 1, 8))],
+        "batch_id long, file_name string, received_at timestamp",
+    )
+    # Week 1 of 2024 ends on January 6. The resend of a.csv holds one more case than the first delivery.
+    rows = [(1, "X", 1), (2, "X", 1), (2, "X", 1), (3, "X", 1), (3, "X", 1), (3, "X", 99)]
+    cases = spark.createDataFrame(
+        [(b, "NORTE", 2024, w, x) for b, x, w in rows],
+        "batch_id long, department string, year int, epidemiological_week int, locality string",
+    )
+    (r,) = timeliness.reporting_delay(timeliness.first_arrivals(cases, batches)).collect()
+    assert (r.cases, r.undated_cases, r.late_cases, r.max_delay_days) == (4, 1, 1, 192)
+    assert (r.median_delay_days, r.within_4_weeks_pct) == (6.0, 75.0)

@@ -89,6 +89,7 @@ def test_feed_jobs_run_on_extreme_values(spark, feed_dir):
     loaded = results["ingest_feed"]
     # U+FEFF is not whitespace to the strip rules, so it stays inside a value.
     assert len(loaded) == 2 and {r.department for r in loaded} == {"﻿LIMA", "ALTOBRÍO"}
-    assert {r.sex for r in loaded} == {"F"}
+    # One line sets its own sex; the other keeps that of the sample line.
+    assert {r.sex for r in loaded} == {"F", "M"}
     completeness = results["load_completeness"][0]
     assert (completeness.source_rows, completeness.loaded_rows) == (6, 2)
