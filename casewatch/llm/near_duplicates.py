@@ -7,8 +7,9 @@ documents borrow alike. Four bins make a band. Documents that agree in a band
 meet in a bucket, and every bucket proposes one star: its hub with each other
 member. The number of proposed pairs is therefore bounded by documents times
 bands, whatever the size of a bucket. Proposed pairs are confirmed on the full
-shingle sets; members that stay apart from their hub meet other hubs until no
-new link turns up.
+shingle sets; members that stay apart from their hub meet other hubs as long as
+that links many. Documents whose buckets still hold several components then go
+through an exact search by their rarest shingles, so no link among them is lost.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.components import connected_components
 from casewatch.llm.storage import store
-from casewatch.llm.words import SPACED_WORDS, hash_windows, hash_words, mix, text_slices
+from casewatch.llm.words import SPACED_WORDS, hash_windows, hash_words, mix, text_data, text_slices
 from casewatch.session import broadcast_if_small
 
 SHINGLE = 5
@@ -129,12 +130,9 @@ def _stars(members: DataFrame, turn: int) -> DataFrame:
     return members.join(hubs.where("low < high").select("band", "hub"), "band")
 
 
-def _confirmed(stars: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components (`a`, `b`), by pairs whose full shingle sets are similar enough.
-
-    Pairs whose sizes rule out a link are not compared.
-    """
-    pairs = (
+def _star_pairs(stars: DataFrame) -> DataFrame:
+    """Each member with its hub, unless they are linked or their sizes rule out a link."""
+    return (
         stars.where("component <> hub.component")
         .where("100 * least(n_shingles, hub.n_shingles) >= 75 * greatest(n_shingles, hub.n_shingles)")
         .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), F.col("component").alias("a_part"),
@@ -142,6 +140,46 @@ def _confirmed(stars: DataFrame, sets: DataFrame) -> DataFrame:
                 F.col("hub.n_shingles").alias("b_size"))
         .dropDuplicates(["a", "b"])
     )
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "shingles"):
+        data, ends = text_data(batch.column("shingles"))
+        hashes = np.frombuffer(data[ends[0] : ends[-1]].tobytes(), np.int64)
+        lists = pa.ListArray.from_arrays(pa.array((ends - ends[0]) // 8, pa.int32()), pa.array(hashes))
+        yield batch.drop_columns(["shingles"]).append_column("shingles", lists)
+
+
+def _rare_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair of different components that can be similar enough, by shared rare shingles.
+
+    All sets are put in one order, rarest shingles first. From the first shingle
+    that two sets share, neither has more left than their overlap can be. With
+    sizes s and t a link needs an overlap of 3 (s + t) / 7, so a shingle at place
+    p of its set (from 0) counts only for partners of at most (4 s - 7 p) / 3
+    shingles. What a large group has in common stands behind that bound.
+    """
+    schema = "doc_id long, component long, n_shingles long, shingles array<long>"
+    held = sets.join(broadcast_if_small(apart), "doc_id").select("doc_id", "component", "n_shingles", "shingles")
+    held = held.mapInArrow(_listed, schema).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = held.join(broadcast_if_small(store(holders, "holders")), "shingle")
+    # Shingles of a single set come first; they are counted but not listed.
+    own = Window.partitionBy("doc_id")
+    place = F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle")) - 1
+    early = shared.withColumn("place", place).withColumn("most", F.expr("(4 * n_shingles - 7 * place) div 3"))
+    early = store(early.where("4 * most >= 3 * n_shingles").drop("place", "holders"), "early")
+    a, b = (
+        early.select("shingle", F.col("doc_id").alias(k), F.col("component").alias(f"{k}_part"),
+                     F.col("n_shingles").alias(f"{k}_size"), F.col("most").alias(f"{k}_most"))
+        for k in "ab"
+    )
+    fits = F.expr("a < b and a_part <> b_part and a_size <= b_most and b_size <= a_most")
+    return a.join(b, "shingle").where(fits).select("a", "b", "a_part", "b_part", "a_size", "b_size").distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components (`a`, `b`), by pairs whose full shingle sets are similar enough."""
     a, b = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in "ab")
     schema = "a_part long, b_part long, a_size long, b_size long, shared long"
     return (
@@ -151,29 +189,36 @@ def _confirmed(stars: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _relabelled(labels: DataFrame, moved: DataFrame) -> DataFrame:
+    """The labels after some components were joined to others."""
+    # A component that had a single document is not among the labels yet.
+    alone = moved.join(labels, "node", "left_anti")
+    new = moved.select(F.col("node").alias("component"), F.col("component").alias("new"))
+    labels = labels.join(new, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+    return store(labels.union(alone), "labels")
+
+
 def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The component of every linked document; turns go on until one finds no new link.
+    """The component of every linked document.
 
-    A turn works on the buckets that the turns before left in several components.
+    Stars join large groups cheaply; a turn works on the buckets that the turns
+    before left in several components. When a turn links less than a tenth of
+    their documents, the rest is searched exactly.
     """
-    members, labels, turn = members.withColumn("component", F.col("doc_id")), None, 0
-    while True:
+    members, labels, turn, many = members.withColumn("component", F.col("doc_id")), None, 0, True
+    while many:
         stars = store(_stars(members, turn), "stars")
-        found = store(_confirmed(stars, sets), "links")
-        if found.isEmpty() and turn:
-            return labels
+        found = store(_confirmed(_star_pairs(stars), sets), "links")
+        many = 10 * found.count() > stars.select("doc_id").distinct().count()
         moved = connected_components(found)
+        labels = moved if labels is None else _relabelled(labels, moved)
         new = moved.select(F.col("node").alias("component"), F.col("component").alias("new"))
-        if labels is None:
-            labels = moved
-        else:
-            # A component that had a single document is not among the labels yet.
-            alone = moved.join(labels, "node", "left_anti")
-            labels = labels.join(new, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
-            labels = store(labels.union(alone), "labels")
         members = stars.drop("hub").join(new, "component", "left")
         members = members.withColumn("component", F.coalesce("new", "component")).drop("new")
         turn += 1
+    apart = store(_stars(members, turn).select("doc_id", "component", "n_shingles").distinct(), "apart")
+    found = store(_confirmed(store(_rare_pairs(apart, sets), "pairs"), sets), "links")
+    return _relabelled(labels, connected_components(found))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
