@@ -57,9 +57,10 @@ def exact_duplicates(docs: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
 
     Takes `doc_id` and `text`; other columns are ignored. Of equal texts the one
     with the most characters before normalisation stays, then the smallest
-    doc_id. Returns one row per document: `doc_id`, `keep_id`, `group_size`,
-    `kept`, `text_sha256`. Null and empty texts equal each other. Rows that
-    repeat a doc_id share its fate.
+    doc_id; one without a doc_id stays only if no other has one. Returns one row
+    per document: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`. Null
+    and empty texts equal each other. Rows with the same text and doc_id, null
+    included, share their fate.
     """
     digests = store(
         docs.select(
@@ -72,7 +73,7 @@ def exact_duplicates(docs: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
     contested = marked.where("maybe_repeated")
     groups = (
         contested.groupBy("text_sha256")
-        .agg(F.count("*").alias("group_size"), F.min(F.struct(-F.col("length"), "doc_id")).alias("best"))
+        .agg(F.count("*").alias("group_size"), F.min(F.struct(F.isnull("doc_id"), -F.col("length"), "doc_id")).alias("best"))
         .where("group_size > 1").select("text_sha256", "group_size", F.col("best.doc_id").alias("keep_id"))
     )
     alone = marked.where("not maybe_repeated").select(
@@ -98,8 +99,10 @@ def drop_exact_duplicates(docs: DataFrame, slots: int = FILTER_SLOTS) -> DataFra
         F.struct("*").alias("document"), F.col("doc_id").alias("id"), text_digest(F.col("text")).alias("text_sha256")
     )
     marked = mark_repeats(rows, filter_words, slots)
-    staying = decisions.where("kept and group_size > 1").select(F.col("doc_id").alias("id")).distinct()
+    key = [F.col("doc_id").alias("keep_id"), F.col("text_sha256").alias("keep_sha256")]
+    staying = decisions.where("kept and group_size > 1").select(*key).distinct()
     unique = decisions.where("group_size = 1")
-    unique = mark_repeats(unique, filter_words, slots).where("maybe_repeated").select(F.col("doc_id").alias("id"))
-    contested = marked.where("maybe_repeated").join(staying.union(unique), "id", "left_semi")
+    unique = mark_repeats(unique, filter_words, slots).where("maybe_repeated").select(*key)
+    same = F.expr("text_sha256 = keep_sha256 and id <=> keep_id")
+    contested = marked.where("maybe_repeated").join(staying.union(unique), same, "left_semi")
     return marked.where("not maybe_repeated").select("document.*").union(contested.select("document.*"))
