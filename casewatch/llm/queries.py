@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm import (
-    chat_roles, decontamination, exact_duplicates, language_model, mixing, near_duplicates, quality,
+    chat_roles, decontamination, exact_duplicates, language_model, merkle_manifest, mixing, near_duplicates, quality,
     repeated_paragraphs, toxicity, web_archive,
 )
 from casewatch.llm.labels import fold
@@ -111,3 +113,21 @@ def mixed_reading_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.col("level_0").alias("kind"), F.col("level_1").alias("lang"), F.col("level_2").alias("source"),
         "tokens", "epoch", "place",
     )
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, and whether it notices texts that were lower-cased."""
+    docs = _table(spark, tables_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    touched = F.when(fold("doc_id", 3) == 0, lowered).otherwise(F.col("text"))
+    rows = docs.select(
+        "doc_id", "lang", merkle_manifest.leaf_digest(*fields, F.col("text")).alias("leaf"),
+        merkle_manifest.leaf_digest(*fields, touched).alias("found_leaf"),
+    )
+    manifest = merkle_manifest.merkle_manifest(rows, "lang", ["doc_id"])
+    folded = merkle_manifest.folded_root(F.col("found_leaf"), F.col("path"))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
