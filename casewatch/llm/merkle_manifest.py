@@ -104,6 +104,8 @@ def _paths(levels: list[DataFrame], keep: str) -> DataFrame:
             path = F.coalesce(F.concat(F.array(F.struct("left", "right")), "higher"), path)
             top = F.coalesce("higher_top", top)
         above = level.select(*columns, path.alias("path"), top.alias("top"))
+        # One stored table a level keeps each plan to a single join, however tall the trees are.
+        above = store(above, "paths") if depth else above
     return above
 
 
