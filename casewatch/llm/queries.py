@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casewatch.llm import (
     chat_roles, decontamination, exact_duplicates, language_model, merkle_manifest, mixing, near_duplicates, quality,
-    repeated_paragraphs, toxicity, web_archive,
+    repeated_paragraphs, repeated_strings, toxicity, web_archive,
 )
 from casewatch.llm.labels import fold
 
@@ -131,3 +131,9 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
         folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
+    cut = repeated_strings.cut_repeated_strings(_table(spark, tables_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
