@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.storage import store
 from casewatch.llm.words import BASE, mix, text_data
-from casewatch.session import broadcast_if_small
+from casewatch.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 LENGTH = 100
 ANCHOR = 48
@@ -124,13 +124,29 @@ def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.select("row", "start", "suffixes"), firsts.join(broadcast_if_small(shared, MAX_HASHES), "core").select("first.*")
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where strings of `length` bytes start that also start earlier, as (`row`, `start`, `suffixes`).
+def _split(runs: DataFrame, length: int, part: int) -> DataFrame:
+    """Runs cut into parts of at most `part` suffixes, with what each part has in common.
 
-    Each row stands for as many neighbouring strings, the first of them at `start`.
+    Parts are counted from the anchor, so that equal suffixes fall into equal parts.
+    """
+    runs = runs.withColumn("part", F.explode(F.expr(f"sequence((reach - suffixes + 1) div {part}, reach div {part})")))
+    runs = runs.withColumn("skipped", F.expr(f"greatest(0, reach - part * {part} - {part - 1})"))
+    runs = runs.withColumn("taken", F.expr(f"least(suffixes, reach - part * {part} + 1) - skipped"))
+    core = F.expr(f"substring(bytes, cast(reach - part * {part} + 1 as int), {length - part + 1})")
+    covered = F.expr(f"substring(bytes, cast(skipped + 1 as int), cast(taken + {length - 1} as int))")
+    return runs.select(
+        "row", (F.col("start") + F.col("skipped")).alias("start"), F.col("taken").alias("suffixes"),
+        (F.col("reach") - F.col("skipped")).alias("reach"), covered.alias("bytes"), F.xxhash64(core).alias("core"),
+        F.unhex(F.md5(covered)).alias("whole"),
+    )
+
+
+def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The stretches of each text (`row`, `text`) covered by strings of `length` bytes that also start earlier.
+
+    Returns `row` and the `starts` and `stops` of its stretches, for texts that have any.
     """
     anchor = length * ANCHOR // LENGTH
-    texts = _texts(docs)
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,29 +158,29 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     "reach": reach, "core": core.view(np.int64), "whole": whole.view(np.int64),
                 })
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for starts, stops in zip(batch.column("starts"), batch.column("stops"), strict=True):
+                starts, stops = np.sort(starts.values.to_numpy()), np.sort(stops.values.to_numpy())
+                apart = starts[1:] > stops[:-1]
+                spans.append((starts[np.append(True, apart)], stops[np.append(apart, True)]))
+            ends = pa.array(np.cumsum([0, *[len(starts) for starts, _ in spans]]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, np.concatenate(column)) for column in zip(*spans, strict=True)]
+            yield pa.record_batch([batch.column("row"), *lists], ["row", "starts", "stops"])
+
     runs = texts.mapInArrow(first_pass, f"{ROW}, start long, suffixes long, reach long, core long, whole long")
     cores = store(runs.groupBy("core").count().where("count > 1").select("core"), "cores")
-    copies, left = _settled(store(runs.join(broadcast_if_small(cores, MAX_HASHES), "core", "left_semi"), "runs"))
-    found = [copies]
+    found, left = _settled(store(runs.join(broadcast_if_small(cores, MAX_HASHES), "core", "left_semi"), "runs"))
     covered = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(suffixes + {length - 1} as int))")
     left = texts.join(broadcast_if_small(store(left, "left")), "row").select("row", "start", "suffixes", "reach", covered.alias("bytes"))
     for part in PARTS:
-        # Parts are counted from the anchor, so that equal suffixes fall into equal parts.
-        left = left.withColumn("part", F.explode(F.expr(f"sequence((reach - suffixes + 1) div {part}, reach div {part})")))
-        left = left.withColumn("skipped", F.expr(f"greatest(0, reach - part * {part} - {part - 1})"))
-        left = left.withColumn("taken", F.expr(f"least(suffixes, reach - part * {part} + 1) - skipped"))
-        core = F.expr(f"substring(bytes, cast(reach - part * {part} + 1 as int), {length - part + 1})")
-        covered = F.expr(f"substring(bytes, cast(skipped + 1 as int), cast(taken + {length - 1} as int))")
-        runs = left.select(
-            "row", (F.col("start") + F.col("skipped")).alias("start"), F.col("taken").alias("suffixes"),
-            (F.col("reach") - F.col("skipped")).alias("reach"), covered.alias("bytes"), F.xxhash64(core).alias("core"),
-            F.unhex(F.md5(covered)).alias("whole"),
-        )
-        copies, left = _settled(store(runs, "runs"))
-        found.append(copies)
-    for more in found[1:]:
-        found[0] = found[0].union(more)
-    return found[0]
+        copies, left = _settled(_split(left, length, part))
+        found = found.union(copies)
+    lists = found.groupBy("row").agg(
+        F.collect_list("start").alias("starts"), F.collect_list(F.expr(f"start + suffixes + {length - 1}")).alias("stops")
+    )
+    return lists.mapInArrow(merge, f"{ROW}, starts array<long>, stops array<long>")
 
 
 def cut_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -182,30 +198,26 @@ def cut_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = text_data(batch.column("text"))
-            columns = {"n_bytes": np.diff(ends), "n_removed": [], "n_spans": [], "kept": []}
+            removed, spans, kept = [], [], []
             for first, end, starts, stops in zip(
                 ends[:-1], ends[1:], batch.column("starts"), batch.column("stops"), strict=True
             ):
-                text = data[first:end]
-                covers = np.zeros(len(text) + 1, np.int32)
-                if starts.is_valid:
-                    np.add.at(covers, starts.values.to_numpy(), 1)
-                    np.add.at(covers, stops.values.to_numpy(), -1)
-                removed = np.cumsum(covers[:-1]) > 0
-                columns["n_removed"].append(int(removed.sum()))
-                columns["n_spans"].append(int((np.diff(removed, prepend=False) & removed).sum()))
-                columns["kept"].append(text[~removed].tobytes())
+                starts = starts.values.to_numpy() if starts.is_valid else ends[:0]
+                stops = stops.values.to_numpy() if stops.is_valid else ends[:0]
+                removed.append(int((stops - starts).sum()))
+                spans.append(len(starts))
+                between = zip([0, *stops], [*starts, end - first], strict=True)
+                kept.append(b"".join(data[first + a : first + b].tobytes() for a, b in between))
             yield pa.record_batch({
-                "doc_id": batch.column("row").field("doc_id"), "n_bytes": columns["n_bytes"],
-                "n_removed": pa.array(columns["n_removed"], pa.int64()), "n_spans": pa.array(columns["n_spans"], pa.int64()),
-                "kept": pa.array(columns["kept"], pa.binary()),
+                "doc_id": batch.column("row").field("doc_id"), "n_bytes": np.diff(ends),
+                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
+                "kept": pa.array(kept, pa.binary()),
             })
 
-    found = store(repeated_strings(docs, length), "repeats")
-    spans = found.groupBy("row").agg(
-        F.collect_list("start").alias("starts"), F.collect_list(F.expr(f"start + suffixes + {length - 1}")).alias("stops")
-    )
-    # A list of spans can be as long as its text, so their number decides about a broadcast.
-    spans = F.broadcast(spans) if found.count() <= MAX_HASHES // 4 else spans
-    joined = _texts(docs).join(spans, "row", "left")
+    texts = _texts(docs)
+    found = store(repeated_strings(texts, length), "repeats")
+    # A text can have many stretches, so their number decides about a broadcast.
+    stretches = found.agg(F.sum(F.size("starts"))).first()[0] or 0
+    found = F.broadcast(found) if stretches <= BROADCAST_MAX_ROWS else found
+    joined = texts.join(found, "row", "left")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
