@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casewatch.llm import (
     chat_roles, decontamination, exact_duplicates, language_model, merkle_manifest, mixing, near_duplicates, quality,
-    repeated_paragraphs, repeated_strings, toxicity, web_archive,
+    repeated_paragraphs, repeated_strings, token_alignment, toxicity, web_archive,
 )
 from casewatch.llm.labels import fold
 
@@ -137,3 +138,13 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
     cut = repeated_strings.cut_repeated_strings(_table(spark, tables_dir, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece tokenizer line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in (token_alignment.BYTE_TOKENIZER, token_alignment.PIECE_TOKENIZER)]
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
