@@ -13,9 +13,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +33,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # Aligned words that a worker remembers, and the longest of them.
-WORDS_KEPT = 150_000
+WORDS_KEPT = 200_000
 LONGEST_KEPT = 40
 
 # How byte-level BPE vocabularies of this family split a text before merging.
@@ -111,13 +113,14 @@ def align(text: str, byte_path: str, piece_path: str) -> Alignment | None:
     spelled_a, spelled_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
     if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
         return None
-    ends = [np.cumsum([len(token) for token in spelled]).tolist() for spelled in (spelled_a, spelled_b)]
-    groups, links, last_a, last_b = [], [], 0, 0
-    for i, j in shared_ends(*ends):
+    # Words are short: plain lists are several times faster here than numpy arrays.
+    ends_a, ends_b = list(accumulate(map(len, spelled_a))), list(accumulate(map(len, spelled_b)))
+    groups, links, last_a, last_b = [], array("q"), 0, 0
+    for i, j in shared_ends(ends_a, ends_b):
         groups.append(f"{','.join(map(str, a[last_a : i + 1]))}|{','.join(map(str, b[last_b : j + 1]))}")
         links.append(a[i] << 32 | b[j])
         last_a, last_b = i + 1, j + 1
-    return Alignment(len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes())
+    return Alignment(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
 
 
 @lru_cache(maxsize=WORDS_KEPT)
