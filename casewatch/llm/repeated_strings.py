@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.storage import store
-from casewatch.llm.words import BASE, mix, text_data
+from casewatch.llm.words import BASE, mix, smallest, text_data
 from casewatch.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 LENGTH = 100
@@ -56,15 +56,6 @@ def _piece_hashes(values: np.ndarray, size: int) -> np.ndarray:
         length *= 2
 
 
-def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of the `width` keys from each place on."""
-    n, length = len(keys) - width + 1, 1
-    while 2 * length <= width:
-        keys = np.minimum(keys[:-length], keys[length:])
-        length *= 2
-    return np.minimum(keys[:n], keys[width - length : width - length + n])
-
-
 def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbouring suffixes with the same anchor, in texts that follow each other in `data`.
 
@@ -87,7 +78,7 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int, anchor: int)
         hashes = _piece_hashes(block, anchor)
         # The place in the lowest bits makes the first of equal pieces the smallest.
         keys = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
-        anchors = (_smallest(keys, length - anchor + 1) & place).astype(np.int64)
+        anchors = (smallest(keys, length - anchor + 1) & place).astype(np.int64)
         cuts = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(whole, prepend=False) != 0))
         counts = np.diff(cuts, append=n)
         kept = whole[cuts]

@@ -116,6 +116,15 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def smallest(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the `width` keys from each place on."""
+    n, length = len(keys) - width + 1, 1
+    while 2 * length <= width:
+        keys = np.minimum(keys[:-length], keys[length:])
+        length *= 2
+    return np.minimum(keys[:n], keys[width - length : width - length + n])
+
+
 def array_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a string column into parts of at most `limit` bytes, or one text."""
     ends = text_data(texts)[1]
