@@ -130,3 +130,24 @@ def sex_split_yearly(yearly: DataFrame) -> DataFrame:
 def department_totals(cases: DataFrame) -> DataFrame:
     """Total cases per department over all years."""
     return cases.groupBy("department").agg(cases_where().alias("total_cases"))
+
+
+CUBE_FILTERS = ("department", "year", "age_group", "sex", "severity_level")
+
+
+def dashboard_cube(cases: DataFrame) -> DataFrame:
+    """Cases, districts, localities and mean age for every choice of the five dashboard filters.
+
+    `grouped_by` names the filters that are set; the other filter columns are
+    null. A null in the data is a value of its own. Rows are first reduced to one
+    per combination of filters and place, so the 32 choices multiply that table
+    and not the cases.
+    """
+    places = cases.groupBy(*CUBE_FILTERS, "ubigeo", "locality_code").agg(
+        F.sum("case_count").alias("cases"), F.sum("age_years").alias("age_sum"), F.count("age_years").alias("ages")
+    )
+    names = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_FILTERS])
+    return places.cube(*CUBE_FILTERS).agg(
+        names.alias("grouped_by"), F.sum("cases").alias("cases"), F.countDistinct("ubigeo").alias("districts"),
+        F.countDistinct("locality_code").alias("localities"), (F.sum("age_sum") / F.sum("ages")).alias("avg_age_years"),
+    ).select("grouped_by", *CUBE_FILTERS, "cases", "districts", "localities", "avg_age_years")

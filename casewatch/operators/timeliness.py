@@ -75,3 +75,59 @@ def first_arrivals(cases: DataFrame, batches: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("received_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("held") - F.coalesce(F.max("held").over(earlier), F.lit(0))
     return held.withColumn("new_cases", new).where("new_cases > 0").drop("line", "held")
+
+
+def weekly_nowcast(arrivals: DataFrame, batches: DataFrame, past_days: int = 364) -> DataFrame:
+    """Recent weeks with the cases expected once late reports are in.
+
+    Takes the rows of `first_arrivals`. `completeness` is the share of the cases
+    of weeks that ended `past_days` or more before today that had arrived when
+    their week was as old as this one; later arrivals than `past_days` are left
+    out. Today is the day of the latest delivery. Only the delay curve, one row
+    per day, passes through a single task.
+    """
+    today = batches.agg(F.to_date(F.max("received_at")).alias("today"))
+    weeks = materialize(
+        arrivals.withColumn("delay", F.datediff(F.to_date("received_at"), week_end())).where("delay is not null")
+        .groupBy("department", "year", "epidemiological_week", "delay").agg(F.sum("new_cases").alias("cases"))
+        .join(F.broadcast(today)).withColumn("age_days", F.datediff("today", week_end()))
+    )
+    recent = weeks.where(F.col("age_days") < past_days).groupBy("department", "year", "epidemiological_week", "age_days").agg(
+        F.sum("cases").alias("reported_cases")
+    )
+    past = weeks.where((F.col("age_days") >= past_days) & (F.col("delay") <= past_days))
+    # Days on which a delay was seen or a recent week now stands, each with the past cases that had arrived by then.
+    days = past.select(F.col("delay").alias("day"), "cases").union(recent.select("age_days", F.lit(0)).distinct())
+    by_day = Window.orderBy("day")
+    curve = days.groupBy("day").agg(F.sum("cases").alias("cases")).select(
+        F.col("day").alias("age_days"),
+        (F.sum("cases").over(by_day) / F.nullif(F.sum("cases").over(Window.partitionBy()), F.lit(0))).alias("completeness"),
+    )
+    return recent.join(F.broadcast(curve), "age_days").select(
+        "department", "year", "epidemiological_week", "age_days", "reported_cases", "completeness",
+        (F.col("reported_cases") / F.nullif("completeness", F.lit(0.0))).alias("expected_cases"),
+    )
+
+
+def weekly_count_history(cases: DataFrame, batches: DataFrame) -> DataFrame:
+    """What every department-week counted over time, as late reports and resent files came in.
+
+    Takes accepted cases with their batch_id. A delivery counts from its arrival
+    until the same file arrives again. One row per span of time with the same
+    count; the last one has no `known_until`. Cases are counted per delivery
+    before anything is ordered, so a span costs one row per delivery and week.
+    """
+    following = Window.partitionBy("file_name").orderBy("received_at", "batch_id")
+    spans = batches.select(
+        "batch_id", F.col("received_at").alias("known_from"), F.lead("received_at").over(following).alias("replaced_at")
+    )
+    week = ["department", "year", "epidemiological_week"]
+    counts = cases.groupBy("batch_id", *week).agg(F.count("*").alias("rows")).join(spans, "batch_id")
+    changes = counts.select(*week, "known_from", "rows").union(
+        counts.where("replaced_at is not null").select(*week, "replaced_at", -F.col("rows"))
+    )
+    changes = changes.groupBy(*week, "known_from").agg(F.sum("rows").alias("change")).where("change <> 0")
+    in_time = Window.partitionBy(*week).orderBy("known_from")
+    return changes.select(
+        *week, "known_from", F.lead("known_from").over(in_time).alias("known_until"), F.sum("change").over(in_time).alias("cases")
+    )

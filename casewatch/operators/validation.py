@@ -82,7 +82,11 @@ def checked_rows(feed: DataFrame) -> DataFrame:
     row that breaks the table contract.
     """
     bound = bind_headers(feed, keep=["batch_id"]).withColumn("raw_age", F.col("age_value"))
-    rows = clean_rows(bound, keep=["batch_id", "raw_age"], with_age_number=True)
+    return with_checks(clean_rows(bound, keep=["batch_id", "raw_age"], with_age_number=True))
+
+
+def with_checks(rows: DataFrame) -> DataFrame:
+    """Cleaned rows with `is_complete` and `violates` worked out, or worked out again after a change."""
     is_complete = F.lit(True)
     for key in COMPLETE_KEYS:
         is_complete = is_complete & F.col(key).isNotNull()

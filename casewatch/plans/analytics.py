@@ -295,3 +295,8 @@ def district_week_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         marts.cases_where().alias("total_cases")
     )
     return alerts.epidemic_alerts(weekly, area=("department", "ubigeo"))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dashboard figure for any choice of department, year, age band, sex and severity."""
+    return marts.dashboard_cube(_cases(spark, tables_dir))

@@ -527,3 +527,94 @@ SELECT department, ubigeo, year, epidemiological_week, total_cases, n AS history
   n >= 3 AND total_cases >= 5 AND total_cases > CASE WHEN n > 1 THEN round(s / n + 2 * sqrt(greatest((ss - n * (s / n) * (s / n)) / (n - 1), 0)), 4) END
     AS alert
 FROM stats"""
+
+LOAD_DIFF = f"""WITH {_CHECKED_FEED},
+latest AS (
+  SELECT batch_id FROM feed_batches
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, batch_id DESC) = 1),
+present AS (SELECT batch_id FROM feed_batches WHERE received_at < TIMESTAMP '2024-01-01'),
+current AS (SELECT {_CASE_COLUMNS} FROM accepted WHERE batch_id IN (FROM present)),
+new AS (SELECT {_CASE_COLUMNS} FROM accepted WHERE batch_id IN (FROM latest)),
+removed AS (SELECT department, year, count(*) AS n FROM (FROM current EXCEPT ALL FROM new) GROUP BY ALL),
+added AS (SELECT department, year, count(*) AS n FROM (FROM new EXCEPT ALL FROM current) GROUP BY ALL),
+sides AS (
+  SELECT department, year, sum(c) AS c, sum(n) AS n
+  FROM (SELECT department, year, 1 AS c, 0 AS n FROM current UNION ALL SELECT department, year, 0, 1 FROM new) GROUP BY ALL)
+SELECT s.department, s.year, s.c::BIGINT AS current_rows, s.n::BIGINT AS new_rows,
+  (s.c - coalesce(r.n, 0))::BIGINT AS unchanged_rows, coalesce(r.n, 0) AS removed_rows, coalesce(a.n, 0) AS added_rows
+FROM sides s LEFT JOIN removed r USING (department, year) LEFT JOIN added a USING (department, year)"""
+
+BACKFILLED_CASES = f"""WITH {_CHECKED_FEED}
+SELECT {_CASE_COLUMNS} FROM case_records WHERE year NOT IN (2023, 2024)
+UNION ALL SELECT {_CASE_COLUMNS} FROM accepted WHERE year IN (2023, 2024)"""
+
+_SEX = f"upper({_nt('sex')})"
+REPLAYED_CASES = INGESTED_CASES.replace(
+    f"{_SEX} AS sex", f"CASE {_SEX} WHEN 'FEMENINO' THEN 'F' WHEN 'MASCULINO' THEN 'M' ELSE {_SEX} END AS sex"
+)
+
+DISTRICT_DIRECTORY = f"""WITH {_CHECKED_FEED},
+names AS (
+  SELECT lpad(ubigeo, 6, '0') AS ubigeo, department, province, district, count(*) AS n,
+    province IS NOT NULL AND district IS NOT NULL AS named
+  FROM accepted WHERE regexp_full_match(ubigeo, '[0-9]{{5,6}}') GROUP BY ALL),
+best AS (
+  SELECT * FROM names WHERE named
+  QUALIFY row_number() OVER (PARTITION BY ubigeo ORDER BY n DESC, department, province, district) = 1)
+SELECT t.ubigeo, b.department, b.province, b.district, t.cases, t.name_variants
+FROM (SELECT ubigeo, sum(n)::BIGINT AS cases, count(*) FILTER (named) AS name_variants FROM names GROUP BY ubigeo) t
+LEFT JOIN best b USING (ubigeo)"""
+
+_KEEPS_NAMES = " AND ".join(f"({c} IS NULL OR {c} = 'NA' OR {c} = k_{c})" for c in ("department", "province", "district"))
+COMPLETED_CASES = f"""WITH directory AS MATERIALIZED ({DISTRICT_DIRECTORY}),
+{_CHECKED_FEED.replace("FROM derived", "FROM placed").replace("cleaned AS (", f"""coded AS (
+  SELECT d.* REPLACE (CASE WHEN regexp_full_match(d.ubigeo, '[0-9]{{5}}') THEN '0' || d.ubigeo ELSE d.ubigeo END AS ubigeo)
+  FROM derived d),
+placed AS (
+  SELECT coded.* REPLACE ({", ".join(
+      f"CASE WHEN {_KEEPS_NAMES} THEN k_{c} ELSE {c} END AS {c}" for c in ("department", "province", "district"))})
+  FROM coded LEFT JOIN (
+    SELECT ubigeo AS k_ubigeo, department AS k_department, province AS k_province, district AS k_district
+    FROM directory WHERE district IS NOT NULL) ON ubigeo = k_ubigeo),
+cleaned AS (""", 1)}
+SELECT {_CASE_COLUMNS} FROM accepted"""
+
+DASHBOARD_CUBE = """SELECT concat_ws(',', CASE WHEN grouping(department) = 0 THEN 'department' END,
+    CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(age_group) = 0 THEN 'age_group' END,
+    CASE WHEN grouping(sex) = 0 THEN 'sex' END, CASE WHEN grouping(severity_level) = 0 THEN 'severity_level' END),
+  department, year, age_group, sex, severity_level, sum(case_count)::BIGINT AS cases,
+  count(DISTINCT ubigeo) AS districts, count(DISTINCT locality_code) AS localities, avg(age_years) AS avg_age_years
+FROM case_records GROUP BY CUBE (department, year, age_group, sex, severity_level)"""
+
+COUNT_HISTORY = f"""WITH {_CHECKED_FEED},
+moments AS (SELECT DISTINCT received_at AS moment FROM feed_batches),
+spans AS (
+  SELECT batch_id, received_at, lead(received_at) OVER (PARTITION BY file_name ORDER BY received_at, batch_id) AS replaced_at
+  FROM feed_batches),
+counts AS (
+  SELECT department, year, epidemiological_week, received_at, replaced_at, count(*) AS n
+  FROM accepted JOIN spans USING (batch_id) GROUP BY ALL),
+weeks AS (SELECT department, year, epidemiological_week, min(received_at) AS first FROM counts
+  WHERE replaced_at IS NULL OR replaced_at > received_at GROUP BY ALL),
+totals AS (
+  SELECT w.department, w.year, w.epidemiological_week, m.moment, coalesce(sum(c.n), 0)::BIGINT AS cases
+  FROM weeks w JOIN moments m ON m.moment >= w.first
+  LEFT JOIN counts c ON c.department = w.department AND c.year = w.year AND c.epidemiological_week = w.epidemiological_week
+    AND c.received_at <= m.moment AND (c.replaced_at IS NULL OR c.replaced_at > m.moment)
+  GROUP BY ALL),
+changed AS (
+  SELECT *, lag(cases) OVER (PARTITION BY department, year, epidemiological_week ORDER BY moment) AS before FROM totals)
+SELECT department, year, epidemiological_week, moment AS known_from,
+  lead(moment) OVER (PARTITION BY department, year, epidemiological_week ORDER BY moment) AS known_until, cases
+FROM changed WHERE cases IS DISTINCT FROM before"""
+
+_RELEASE_GROUPS = "year, age_group, sex, severity_level"
+PUBLIC_RELEASE = f"""WITH a AS (
+  SELECT *, sum(case_count) OVER (PARTITION BY department, province, district, {_RELEASE_GROUPS}) AS n FROM case_records),
+b AS (SELECT * EXCLUDE n, sum(case_count) OVER (PARTITION BY department, province, {_RELEASE_GROUPS}) AS n FROM a WHERE n < 5),
+c AS (SELECT * EXCLUDE n, sum(case_count) OVER (PARTITION BY department, {_RELEASE_GROUPS}) AS n FROM b WHERE n < 5),
+d AS (SELECT * EXCLUDE n, sum(case_count) OVER (PARTITION BY {_RELEASE_GROUPS}) AS n FROM c WHERE n < 5)
+SELECT DISTINCT 'district', department, province, district, {_RELEASE_GROUPS}, n::BIGINT FROM a WHERE n >= 5
+UNION ALL SELECT DISTINCT 'province', department, province, NULL, {_RELEASE_GROUPS}, n::BIGINT FROM b WHERE n >= 5
+UNION ALL SELECT DISTINCT 'department', department, NULL, NULL, {_RELEASE_GROUPS}, n::BIGINT FROM c WHERE n >= 5
+UNION ALL SELECT DISTINCT 'country', NULL, NULL, NULL, {_RELEASE_GROUPS}, n::BIGINT FROM d WHERE n >= 5"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from casewatch.plans import analytics, deliveries, layout, loading, publishing
+from casewatch.plans import analytics, corrections, deliveries, layout, loading, publishing
 from casewatch.plans import reference_sql as R
 from tests.helpers import same_rows
 
@@ -74,6 +74,14 @@ JOBS = {
     "incremental_ingest": (deliveries.incremental_ingest, R.INGESTED_CASES),
     "epidemic_alerts": (analytics.epidemic_alerts, R.EPIDEMIC_ALERTS),
     "district_week_alerts": (analytics.district_week_alerts, R.DISTRICT_WEEK_ALERTS),
+    "load_diff": (corrections.load_diff, R.LOAD_DIFF),
+    "backfill_years": (corrections.backfill_years, R.BACKFILLED_CASES),
+    "replay_quarantine": (corrections.replay_quarantine, R.REPLAYED_CASES),
+    "district_directory": (corrections.district_directory, R.DISTRICT_DIRECTORY),
+    "complete_places": (corrections.complete_places, R.COMPLETED_CASES),
+    "dashboard_cube": (analytics.dashboard_cube, R.DASHBOARD_CUBE),
+    "weekly_count_history": (corrections.weekly_count_history, R.COUNT_HISTORY),
+    "public_release": (corrections.public_release, R.PUBLIC_RELEASE),
 }
 
 # The feed-reading jobs are slow enough that the odd-rows copy only runs the ones
@@ -81,7 +89,8 @@ JOBS = {
 ODD_JOBS = [
     "ingest_feed", "contract_violations", "quarantine_rejects", "batch_reconciliation", "redelivery_report",
     "department_weekly", "department_yearly", "identical_case_groups", "null_profile", "week_gaps_by_department",
-    "executive_summary", "merge_redeliveries",
+    "executive_summary", "merge_redeliveries", "load_diff", "replay_quarantine", "complete_places", "dashboard_cube",
+    "weekly_count_history", "public_release",
 ]
 
 
