@@ -6,11 +6,10 @@ check, cleaning, table contract, rejection of whole deliveries). A delivery
 must arrive within one file, so that a micro-batch always holds whole
 deliveries.
 
-Exactly-once results come from the micro-batch id: every output of batch N is
-written to a folder keyed by N with overwrite, so a batch replayed after a
-stop rewrites the same folder with the same input. Marts are kept as a state
-table per batch id: the state after batch N is the state after batch N - 1
-merged with the partial aggregates of batch N. Lateness never discards a line:
+Exactly-once results come from the micro-batch id: every output of a micro-batch
+is written to a folder keyed by its id with overwrite, so one replayed after a
+stop rewrites the same folder with the same input. Marts are kept as one state
+table per step: the state before merged with the step's partial aggregates. Lateness never discards a line:
 the state is keyed by the week a line belongs to, not by its arrival.
 """
 
@@ -19,15 +18,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewatch.operators import validation
 from casewatch.operators.rankings import top_k
+from casewatch.plans.loading import stage_checked
 from casewatch.schema import CASE_SCHEMA, RAW_COLUMNS
-from casewatch.session import scratch_dir
+from casewatch.session import broadcast_if_small, materialize
+from casewatch.sources.tables import conform_cases, read_if_there
 
 FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("batch_id", T.LongType())]
@@ -107,42 +107,70 @@ DEPARTMENT_STATE = MartState(
 class FeedStreamSink:
     """foreachBatch sink: loads each micro-batch and updates the chosen marts.
 
-    Output folders under `root`: cases/ and quarantine/ (one `epoch=<n>` folder
-    per micro-batch) and one folder per mart with a state per micro-batch.
+    `deliveries` reads the delivery records; it is called in every micro-batch,
+    so records may arrive while the stream runs. Lines whose delivery has no
+    record yet wait and are loaded with the first micro-batch after it arrives.
+
+    Output folders under `root`, one `epoch=<n>` folder per step: cases/,
+    quarantine/, waiting/ and one folder per mart with its state; epochs/ names
+    the steps that are complete. A micro-batch is an even step; the odd one after
+    it loads waiting lines when no new file comes.
     """
 
-    batches: DataFrame
+    deliveries: Callable[[], DataFrame]
     root: str
     write_cases: bool = True
     marts: list = field(default_factory=list)
 
-    def __call__(self, micro: DataFrame, epoch: int) -> None:
-        spark = micro.sparkSession
-        staging = scratch_dir(spark, f"stream-staging-{epoch}")
-        validation.checked_rows(micro).write.parquet(staging)
-        checked = spark.read.parquet(staging)  # each micro-batch is cleaned once
-        status = validation.batch_status(micro, self.batches, checked=checked)
-        cases = validation.accepted_cases(micro, status, checked=checked)
+    def __call__(self, micro: DataFrame, batch_id: int) -> None:
+        previous = self._last_step(micro.sparkSession, before=2 * batch_id)
+        if previous is None and batch_id > 0:
+            raise RuntimeError(f"the stream goes on at micro-batch {batch_id}, but {self.root} holds no earlier step")
+        lines = micro.select(*FEED_SCHEMA.names)
+        if previous is not None:
+            lines = lines.unionByName(self._read(micro.sparkSession, "waiting", previous))
+        self._load(lines, 2 * batch_id, previous)
+
+    def load_waiting(self, spark: SparkSession) -> None:
+        """Load waiting lines whose delivery has been recorded since the last micro-batch."""
+        last = self._last_step(spark)
+        if last is None:
+            return
+        previous = last - last % 2
+        lines = self._read(spark, "waiting", previous)
+        if not lines.join(self.deliveries(), "batch_id", "left_semi").isEmpty():
+            self._load(lines, previous + 1, previous)
+
+    def _load(self, lines: DataFrame, step: int, previous: int | None) -> None:
+        spark, records = lines.sparkSession, materialize(self.deliveries())
+        known = broadcast_if_small(records.select("batch_id"))
+        self._write(lines.join(known, "batch_id", "left_anti").select(*FEED_SCHEMA.names), "waiting", step)
+        lines = lines.join(known, "batch_id", "left_semi")
+        checked = stage_checked(lines)  # each micro-batch is cleaned once
+        status = validation.batch_status(lines, records, checked=checked)
+        cases = validation.accepted_cases(lines, status, checked=checked)
         if self.write_cases:
-            cases.write.mode("overwrite").parquet(f"{self.root}/cases/epoch={epoch}")
-            validation.quarantine(micro, status).write.mode("overwrite").parquet(f"{self.root}/quarantine/epoch={epoch}")
+            self._write(cases, "cases", step)
+            self._write(validation.quarantine(lines, status), "quarantine", step)
         for mart in self.marts:
-            previous = self._state(spark, mart, epoch - 1)
-            state_path = f"{self.root}/{mart.name}/epoch={epoch}"
-            mart.merge(previous, mart.partial(cases)).write.mode("overwrite").parquet(state_path)
+            state = None if previous is None else self._read(spark, mart.name, previous)
+            self._write(mart.merge(state, mart.partial(cases)), mart.name, step)
             if mart.publish is not None:
-                # The refreshed view of this batch (e.g. the current top ten), kept per batch id.
-                mart.publish(spark.read.parquet(state_path)).write.mode("overwrite").parquet(
-                    f"{self.root}/{mart.name}_published/epoch={epoch}"
-                )
+                # The refreshed view of this step (e.g. the current top ten).
+                self._write(mart.publish(self._read(spark, mart.name, step)), f"{mart.name}_published", step)
+        self._write(spark.range(1), "epochs", step)
 
-    def _state(self, spark: SparkSession, mart: MartState, epoch: int) -> DataFrame | None:
-        if epoch < 0:
-            return None
-        try:
-            return spark.read.parquet(f"{self.root}/{mart.name}/epoch={epoch}")
-        except AnalysisException:
+    def _last_step(self, spark: SparkSession, before: int | None = None) -> int | None:
+        steps = read_if_there(spark, f"{self.root}/epochs")
+        if steps is None:
             return None
+        return steps.where(F.lit(True) if before is None else F.col("epoch") < before).agg(F.max("epoch")).first()[0]
+
+    def _read(self, spark: SparkSession, name: str, step: int) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/{name}/epoch={step}")
+
+    def _write(self, rows: DataFrame, name: str, step: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={step}")
 
 
 def run_feed_stream(stream: DataFrame, sink: FeedStreamSink, checkpoint: str) -> None:
@@ -156,25 +184,24 @@ def run_feed_stream(stream: DataFrame, sink: FeedStreamSink, checkpoint: str) ->
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    sink.load_waiting(stream.sparkSession)
 
 
 def streamed_cases(spark: SparkSession, root: str) -> DataFrame:
     """The case table the stream has written so far."""
-    try:
-        rows = spark.read.parquet(f"{root}/cases")
-    except AnalysisException:
-        return spark.createDataFrame([], CASE_SCHEMA)
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in CASE_SCHEMA.fields])
+    rows = read_if_there(spark, f"{root}/cases")
+    return spark.createDataFrame([], CASE_SCHEMA) if rows is None else conform_cases(rows)
+
+
+def _latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """What the last step wrote under `name`."""
+    steps = read_if_there(spark, f"{root}/{name}")
+    return None if steps is None else steps.where(F.col("epoch") == steps.agg(F.max("epoch")).scalar()).drop("epoch")
 
 
 def current_state(spark: SparkSession, root: str, mart: MartState) -> DataFrame | None:
-    """The latest state of `mart` (the folder of the highest micro-batch id)."""
-    try:
-        states = spark.read.parquet(f"{root}/{mart.name}")
-    except AnalysisException:
-        return None
-    latest = states.agg(F.max("epoch")).scalar()
-    return states.where(F.col("epoch") == latest).drop("epoch")
+    """The latest state of `mart`."""
+    return _latest(spark, root, mart.name)
 
 
 def streamed_department_weekly(spark: SparkSession, root: str) -> DataFrame:
@@ -202,10 +229,7 @@ def streamed_national_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def streamed_top_departments(spark: SparkSession, root: str) -> DataFrame:
     """The ranking the stream published after its latest micro-batch (top ten, ties by name)."""
-    try:
-        published = spark.read.parquet(f"{root}/{DEPARTMENT_STATE.name}_published")
-    except AnalysisException:
+    published = _latest(spark, root, f"{DEPARTMENT_STATE.name}_published")
+    if published is None:
         return spark.createDataFrame([], "department string, total_cases long")
-    latest = published.agg(F.max("epoch")).scalar()
-    return published.where(F.col("epoch") == latest).select("department", "total_cases")
-
+    return published.select("department", "total_cases")

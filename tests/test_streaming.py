@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from casewatch.operators import marts, rankings, validation
 from casewatch.schema import RAW_COLUMNS
 from casewatch.streaming import feed_stream as fs
@@ -22,7 +24,7 @@ def test_stream_matches_the_batch_load_across_a_restart(spark, scratch):
     batches = spark.createDataFrame(
         records, "batch_id long, file_name string, received_at timestamp, declared_rows int, header_line string"
     )
-    sink = fs.FeedStreamSink(batches, f"{scratch}/out", marts=[fs.WEEKLY_STATE, fs.NATIONAL_STATE, fs.DEPARTMENT_STATE])
+    sink = fs.FeedStreamSink(lambda: batches, f"{scratch}/out", marts=[fs.WEEKLY_STATE, fs.NATIONAL_STATE, fs.DEPARTMENT_STATE])
     everything = None
     for i, wave in enumerate(waves):
         frames = [raw_frame(spark, rows, batch_id=b) for b, rows in wave.items()]
@@ -42,13 +44,38 @@ def test_stream_matches_the_batch_load_across_a_restart(spark, scratch):
                      rankings.top_departments(expected).collect())
 
 
+def test_lines_wait_for_their_delivery_record(spark, scratch):
+    schema = "batch_id long, file_name string, received_at timestamp, declared_rows int, header_line string"
+    records = [(b, f"f{b}.csv", dt.datetime(2024, 1, b), None, HEADER) for b in range(1, 4)]
+    sink = fs.FeedStreamSink(lambda: spark.read.schema(schema).parquet(f"{scratch}/records"), f"{scratch}/out", marts=[fs.WEEKLY_STATE])
+
+    def loaded(new_lines: int | None, new_record: int | None) -> tuple[int, int]:
+        if new_record:
+            spark.createDataFrame([records[new_record - 1]], schema).write.mode("append").parquet(f"{scratch}/records")
+        if new_lines:
+            raw_frame(spark, [raw_row()] * new_lines, batch_id=new_lines).write.mode("append").parquet(f"{scratch}/in")
+        fs.run_feed_stream(fs.feed_stream(spark, f"{scratch}/in"), sink, f"{scratch}/checkpoint")
+        weekly = fs.streamed_department_weekly(spark, f"{scratch}/out").collect()
+        return fs.streamed_cases(spark, f"{scratch}/out").count(), sum(r.total_cases for r in weekly)
+
+    assert loaded(1, 1) == (1, 1)
+    assert loaded(3, None) == (1, 1)  # no record yet
+    assert loaded(2, 2) == (3, 3)
+    assert loaded(None, 3) == (6, 6)  # the record comes last, without a new file
+    assert loaded(None, None) == (6, 6)
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 0
+    fresh = fs.FeedStreamSink(sink.deliveries, f"{scratch}/lost", marts=[fs.WEEKLY_STATE])
+    with pytest.raises(RuntimeError, match="no earlier step"):
+        fresh(raw_frame(spark, [raw_row()], batch_id=1), 3)
+
+
 def test_replaying_a_micro_batch_rewrites_the_same_output(spark, scratch):
     records = [(1, "f1.csv", dt.datetime(2024, 1, 1), None, HEADER)]
     batches = spark.createDataFrame(
         records, "batch_id long, file_name string, received_at timestamp, declared_rows int, header_line string"
     )
     micro = raw_frame(spark, [raw_row(), raw_row(semana="11")], batch_id=1)
-    sink = fs.FeedStreamSink(batches, f"{scratch}/out", marts=[fs.WEEKLY_STATE])
+    sink = fs.FeedStreamSink(lambda: batches, f"{scratch}/out", marts=[fs.WEEKLY_STATE])
     sink(micro, 0)
     sink(micro, 0)
     assert fs.streamed_cases(spark, f"{scratch}/out").count() == 2
