@@ -2,9 +2,8 @@
 
 For an area-week (a department by default, or a district code), the endemic channel is built from the same week of the
 previous `years` years that lie inside the department's observed span
-(a year without cases in that week counts as 0). Week 53 is compared only with
-years that have one, which are those with a case in week 53 anywhere in the
-table. The threshold is the mean plus `k` sample standard deviations; a week is
+(a year without cases in that week counts as 0). Week 53 comes only every five or
+six years, so it is compared with week 52 of the years before. The threshold is the mean plus `k` sample standard deviations; a week is
 an alert when its cases exceed the threshold, number at least `min_cases`, and at
 least `min_years` earlier years are available. Week numbers outside 1-53 have no
 channel and are never alerts.
@@ -44,7 +43,7 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
     joined = weekly.join(
         history,
         same_area
-        & (F.col("h_week") == F.col("epidemiological_week"))
+        & (F.col("h_week") == F.when(F.col("epidemiological_week") == 53, 52).otherwise(F.col("epidemiological_week")))
         & F.col("h_year").cast("long").between(F.col("year").cast("long") - years, F.col("year").cast("long") - 1),
         "left",
     )
@@ -52,25 +51,10 @@ def epidemic_alerts(weekly: DataFrame, years: int = 5, k: float = 2.0, min_years
         F.coalesce(F.sum("h_cases"), F.lit(0)).cast("double").alias("s"),
         F.coalesce(F.sum(F.col("h_cases") * F.col("h_cases")), F.lit(0)).cast("double").alias("ss"),
     )
-    # For each year, the years before it that have a week 53: at most `years` of them.
-    long_year = F.col("year").cast("long")
-    long_years = (
-        weekly.where("epidemiological_week = 53").select(long_year.alias("long_year")).distinct()
-        .select("long_year", F.explode(F.sequence(F.col("long_year") + 1, F.col("long_year") + years)).alias("to_year"))
-        .groupBy("to_year").agg(F.collect_list("long_year").alias("long_years"))
-    )
-    week = F.col("epidemiological_week")
-    earlier_years = (
-        F.when(week.between(1, 52), F.least(F.lit(years).cast("long"), long_year - F.col("first_year")))
-        .when(week == 53, F.size(F.filter(F.coalesce("long_years", F.array().cast("array<long>")),
-                                          lambda y: y >= F.col("first_year"))))
-        .otherwise(0)
-    )
-    with_n = (
-        sums.join(first_year, [sums[a].eqNullSafe(first_year[a]) for a in area])
-        .join(long_years, long_year == F.col("to_year"), "left")
-        .select(*[sums[a] for a in area], "year", "epidemiological_week", "total_cases", "s", "ss",
-                earlier_years.cast("int").alias("n"))
+    span = F.col("year").cast("long") - F.col("first_year")
+    earlier_years = F.when(F.col("epidemiological_week").between(1, 53), F.least(F.lit(years).cast("long"), span)).otherwise(0)
+    with_n = sums.join(first_year, [sums[a].eqNullSafe(first_year[a]) for a in area]).select(
+        *[sums[a] for a in area], "year", "epidemiological_week", "total_cases", "s", "ss", earlier_years.cast("int").alias("n")
     )
     mean = F.col("s") / F.col("n")
     variance = (F.col("ss") - F.col("n") * mean * mean) / (F.col("n") - 1)

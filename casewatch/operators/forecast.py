@@ -18,7 +18,7 @@ departments x years x weeks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.operators.series import WEEKS_PER_YEAR, _index_to_week, week_index
@@ -35,10 +35,23 @@ def _indexed_weeks(weekly: DataFrame) -> DataFrame:
     )
 
 
+def _last_week(obs: DataFrame) -> int | None:
+    """The last week of the country's series; weeks cut off from it by more than a year are mistyped."""
+    in_time = Window.orderBy("idx")
+    apart = F.col("idx") - F.lag("idx").over(in_time) > WEEKS_PER_YEAR
+    weeks = obs.groupBy("idx").agg(F.sum("cases").alias("cases")).withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    stretches = weeks.withColumn("stretch", F.sum("apart").over(in_time)).groupBy("stretch").agg(
+        F.sum("cases").alias("cases"), F.max("idx").alias("last")
+    )
+    longest = stretches.orderBy(F.desc("cases"), F.desc("last")).first()
+    return longest["last"] if longest else None
+
+
 def weekly_case_forecast(weekly: DataFrame, horizon: int = 4, seasons: int = 3, window: int = 8) -> DataFrame:
     """Forecast cases for the next `horizon` weeks of every department, the same weeks for all."""
     obs = materialize(_indexed_weeks(weekly))
-    return _forecast(obs, obs.agg(F.max("idx")).first()[0], horizon, seasons, window)
+    last = _last_week(obs)
+    return _forecast(obs if last is None else obs.where(F.col("idx") <= last), last, horizon, seasons, window)
 
 
 def _forecast(obs: DataFrame, last: int | None, horizon: int, seasons: int = 3, window: int = 8) -> DataFrame:
@@ -102,7 +115,7 @@ def forecast_backtest(weekly: DataFrame, origins: int = 4, horizon: int = 4, **o
     error, mean actual cases and their ratio.
     """
     obs = materialize(_indexed_weeks(weekly))
-    last = obs.agg(F.max("idx")).first()[0]
+    last = _last_week(obs)
     if last is None:
         return weekly.sparkSession.createDataFrame(
             [], "department string, forecasts long, mean_abs_error double, mean_actual double, relative_error double"

@@ -8,6 +8,7 @@ once and staged, so the case table is scanned a single time per report run.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from casewatch.schema import CASE_COLUMNS
 from casewatch.session import scratch_dir
 from casewatch.sources.tables import read_cases
 
+log = logging.getLogger(__name__)
+
 # Names of the published views.
 WEEKLY_VIEW = "department_weekly_cases"
 YEARLY_VIEW = "department_yearly_cases"
@@ -141,7 +144,8 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_reports) and can be run alone on an existing table.
     """
     feed, batches = read_feed(spark, tables_dir)
-    load_feed(feed, batches, "cases", scratch_dir(spark, "warehouse"))
+    report = load_feed(feed, batches, "cases", scratch_dir(spark, "warehouse"))
+    log.info("%d rows loaded", report.rows_loaded)
     # The views read the catalog table, so a later load shows through.
     publish_mart_views(spark, "cases")
     run = write_reports(spark.table("cases").select(*CASE_COLUMNS), scratch_dir(spark, "reports"))

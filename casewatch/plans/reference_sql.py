@@ -483,14 +483,11 @@ sums AS (
     coalesce(sum(h.total_cases), 0)::DOUBLE AS s,
     coalesce(sum(h.total_cases * h.total_cases), 0)::DOUBLE AS ss
   FROM weekly w LEFT JOIN weekly h ON h.department = w.department
-    AND h.epidemiological_week = w.epidemiological_week AND h.year BETWEEN w.year - 5 AND w.year - 1
+    AND h.epidemiological_week = CASE w.epidemiological_week WHEN 53 THEN 52 ELSE w.epidemiological_week END
+    AND h.year BETWEEN w.year - 5 AND w.year - 1
   GROUP BY ALL),
-long_years AS (SELECT DISTINCT year AS long_year FROM weekly WHERE epidemiological_week = 53),
 stats AS (
-  SELECT s.*, CASE WHEN s.epidemiological_week BETWEEN 1 AND 52 THEN least(5, s.year - f.first_year)
-    WHEN s.epidemiological_week = 53 THEN (
-      SELECT count(*) FROM long_years WHERE long_year >= f.first_year AND long_year BETWEEN s.year - 5 AND s.year - 1)
-    ELSE 0 END::INTEGER AS n
+  SELECT s.*, CASE WHEN s.epidemiological_week BETWEEN 1 AND 53 THEN least(5, s.year - f.first_year) ELSE 0 END::INTEGER AS n
   FROM sums s JOIN firsts f USING (department))
 SELECT department, year, epidemiological_week, total_cases, n AS history_years,
   CASE WHEN n > 0 THEN round(s / n, 4) END AS channel_mean,
@@ -510,14 +507,11 @@ sums AS (
     coalesce(sum(h.total_cases * h.total_cases), 0)::DOUBLE AS ss
   FROM weekly w LEFT JOIN weekly h ON h.department IS NOT DISTINCT FROM w.department
     AND h.ubigeo IS NOT DISTINCT FROM w.ubigeo
-    AND h.epidemiological_week = w.epidemiological_week AND h.year BETWEEN w.year - 5 AND w.year - 1
+    AND h.epidemiological_week = CASE w.epidemiological_week WHEN 53 THEN 52 ELSE w.epidemiological_week END
+    AND h.year BETWEEN w.year - 5 AND w.year - 1
   GROUP BY ALL),
-long_years AS (SELECT DISTINCT year AS long_year FROM weekly WHERE epidemiological_week = 53),
 stats AS (
-  SELECT s.*, CASE WHEN s.epidemiological_week BETWEEN 1 AND 52 THEN least(5, s.year - f.first_year)
-    WHEN s.epidemiological_week = 53 THEN (
-      SELECT count(*) FROM long_years WHERE long_year >= f.first_year AND long_year BETWEEN s.year - 5 AND s.year - 1)
-    ELSE 0 END::INTEGER AS n
+  SELECT s.*, CASE WHEN s.epidemiological_week BETWEEN 1 AND 53 THEN least(5, s.year - f.first_year) ELSE 0 END::INTEGER AS n
   FROM sums s JOIN firsts f
     ON f.department IS NOT DISTINCT FROM s.department AND f.ubigeo IS NOT DISTINCT FROM s.ubigeo)
 SELECT department, ubigeo, year, epidemiological_week, total_cases, n AS history_years,

@@ -130,3 +130,27 @@ def test_a_resent_line_counts_once_at_its_first_arrival(spark):
     (r,) = timeliness.reporting_delay(timeliness.first_arrivals(cases, batches)).collect()
     assert (r.cases, r.undated_cases, r.late_cases, r.max_delay_days) == (4, 1, 1, 192)
     assert (r.median_delay_days, r.within_4_weeks_pct) == (6.0, 75.0)
+
+
+def test_a_mistyped_year_does_not_move_the_forecasts(spark):
+    schema = "department string, year int, epidemiological_week int, total_cases long"
+    rows = [(d, y, w, w % 7 + k) for k, d in enumerate(("NORTE", "SUR")) for y in (2021, 2022, 2023) for w in range(1, 53)]
+    plain, mistyped = (spark.createDataFrame(r, schema) for r in (rows, [*rows, ("SUR", 2204, 3, 1)]))
+    want = sorted(forecast.weekly_case_forecast(plain).collect())
+    assert {r.year for r in want} == {2024}
+    assert sorted(forecast.weekly_case_forecast(mistyped).collect()) == want
+
+
+def test_nowcast_against_a_count_by_hand(spark):
+    batches = spark.createDataFrame(
+        [(1, "a", dt.datetime(2022, 1, 10)), (2, "b", dt.datetime(2022, 1, 28)), (3, "c", dt.datetime(2024, 1, 15)),
+         (4, "d", dt.datetime(2024, 1, 16, 12))],
+        "batch_id long, file_name string, received_at timestamp",
+    )
+    # Week 1 of 2022 ended on January 8: two cases arrived after 2 days, one after 20, one only two years later.
+    # Week 1 of 2024 ended on January 6, ten days before the latest delivery; week 2 three days before it.
+    rows = [(1, 2022, 1), (1, 2022, 1), (2, 2022, 1), (3, 2022, 1), (3, 2024, 1), (4, 2024, 1), (4, 2024, 2), (4, 2024, 60)]
+    cases = spark.createDataFrame([("NORTE", *r) for r in rows], "department string, batch_id long, year int, epidemiological_week int")
+    found = timeliness.weekly_nowcast(timeliness.first_arrivals(cases, batches), batches).collect()
+    got = {(r.year, r.epidemiological_week): (r.age_days, r.reported_cases, round(r.completeness, 6), r.expected_cases) for r in found}
+    assert got == {(2024, 1): (10, 2, 0.666667, 3.0), (2024, 2): (3, 1, 0.666667, 1.5)}
