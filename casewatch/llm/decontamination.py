@@ -98,13 +98,17 @@ def _finder(windows) -> Column:
     return find(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def _block_count(benchmark: DataFrame, block_bytes: int) -> int:
+    total = benchmark.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
+    return total // block_bytes + 1
+
+
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Column]:
     """The search for one block of items after the other; each broadcast has a bounded size."""
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string")
     )
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n = total // block_bytes + 1
+    n = _block_count(benchmark, block_bytes)
     for k in range(n):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k)
         yield _finder(benchmark.sparkSession.sparkContext.broadcast(WindowSet([tuple(r) for r in block.collect()], window)))
@@ -127,16 +131,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     `contaminated`. Null and empty texts have no words and items without words
     have no windows. Repeated documents each get their row.
     """
-    found = None
+    found, rows = None, docs.select("doc_id", "text", F.lit(0).alias("row"))
+    if _block_count(benchmark, block_bytes) > 1:
+        # Several passes over the texts: their results meet by a key that each row keeps.
+        rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "texts")
     for search in _blocks(benchmark, window, block_bytes):
-        part = docs.select(F.col("doc_id"), search.alias("found")).select("doc_id", "found.*")
+        part = rows.select("row", "doc_id", search.alias("found")).select("row", "doc_id", "found.*")
         found = part if found is None else (
-            store(found, "found").union(store(part, "found")).groupBy("doc_id").agg(
+            store(found, "found").union(store(part, "found")).groupBy("row", "doc_id").agg(
                 F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
                 F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
             )
         )
-    return found.withColumn("n_hit", F.expr(_COVERED)).withColumn("contaminated", F.col("n_hit") > 0)
+    return found.drop("row").withColumn("n_hit", F.expr(_COVERED)).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,

@@ -45,12 +45,15 @@ def _weight(depth: int, weights: dict[tuple[str, ...], float]) -> Column:
 
 def deal_tokens(leaves: DataFrame, depth: int, budget: Column, weights: dict[tuple[str, ...], float]) -> DataFrame:
     """Add `target`, the tokens dealt to each leaf, to rows with their path and `capacity`."""
+    for level in range(1, depth + 1):
+        # What is not to be read gives its ancestors no room either.
+        leaves = leaves.where(_weight(level, weights) > 0)
     dealt = None
     for level in range(1, depth + 1):
         own, parent = _path(level), _path(level - 1)
         nodes = leaves.groupBy(*own).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.withColumn("total", budget) if dealt is None else nodes.join(dealt, parent)
-        nodes = nodes.withColumn("weight", _weight(level, weights)).where("weight > 0")
+        nodes = nodes.withColumn("weight", _weight(level, weights))
         siblings = Window.partitionBy(*parent)
         order = siblings.orderBy(F.col("capacity") / F.col("weight"), *own)
         before = F.sum("capacity").over(order) - F.col("capacity")

@@ -90,14 +90,20 @@ class QualityModel:
 
     @classmethod
     def fit(cls, statistics: np.ndarray, labels: np.ndarray) -> QualityModel:
-        """Every fifth row is kept for the curve. With a single class, every score is the same."""
-        if min((labels == 1).sum(), (labels == 0).sum()) < 10:
+        """Every fifth row of a class is kept for the curve; of fewer than ten rows, all serve both.
+
+        A class needs two rows. Without them every score is the same.
+        """
+        smallest = min((labels == 1).sum(), (labels == 0).sum())
+        if smallest < 2:
             share = (labels.sum() + 1) / (len(labels) + 2)
             return cls(None, None, np.array([np.log(share / (1 - share)), 0.0]))
         rest = np.zeros(len(labels), bool)
         for label in (0, 1):
             rest[np.flatnonzero(labels == label)[::5]] = True
-        rows, own = statistics[~rest], labels[~rest]
+        fitted = ~rest if smallest >= 10 else np.ones(len(labels), bool)
+        rest = rest if smallest >= 10 else fitted
+        rows, own = statistics[fitted], labels[fitted]
         centred = np.concatenate([rows[own == k] - rows[own == k].mean(axis=0) for k in (0, 1)])
         pooled = centred.T @ centred / len(centred)
         good, bad = (Density.fit(rows[own == k], pooled) for k in (1, 0))

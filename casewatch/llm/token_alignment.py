@@ -16,7 +16,7 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -33,7 +33,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # Aligned words that a worker remembers, and the longest of them.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 250_000
 LONGEST_KEPT = 40
 
 # How byte-level BPE vocabularies of this family split a text before merging.
@@ -52,6 +52,14 @@ class Alignment(NamedTuple):
     links: bytes  # id pairs whose tokens end together, as 64-bit numbers: a in the upper half, b in the lower
 
 
+class Vocabulary(NamedTuple):
+    """A tokenizer: how to encode a text, and for each id the bytes it spells and its decimal text."""
+
+    encode: Callable[[str], list[int]]
+    spelled: list[bytes]
+    names: list[str]
+
+
 def shared_ends(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
     """Places (i, j) with a[i] == b[j] in two rising lists."""
     swap = len(a) > len(b)
@@ -76,8 +84,8 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_tokenizer(path: str) -> tuple[Callable[[str], list[int]], dict[int, bytes]]:
-    """A byte-level BPE tokenizer file: how to encode a text, and the bytes of each token."""
+def byte_tokenizer(path: str) -> Vocabulary:
+    """A byte-level BPE tokenizer file."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
@@ -85,47 +93,51 @@ def byte_tokenizer(path: str) -> tuple[Callable[[str], list[int]], dict[int, byt
     special = {token["id"] for token in content["added_tokens"]}
     byte = _byte_of_character()
     ranks = {bytes(byte[c] for c in entry): i for entry, i in content["model"]["vocab"].items() if i not in special}
+    if sorted(ranks.values()) != list(range(len(ranks))):
+        raise ValueError(f"{path} has gaps between its ids")
     # Ids follow the order of merges, so they serve as ranks. Special tokens in a text are plain text.
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary, {i: entry for entry, i in ranks.items()}
+    return Vocabulary(encoding.encode_ordinary, sorted(ranks, key=ranks.get), list(map(str, range(len(ranks)))))
 
 
 @lru_cache(maxsize=2)
-def piece_tokenizer(path: str) -> tuple[Callable[[str], list[int]], dict[int, bytes]]:
-    """A sentence piece BPE model: how to encode a text, and the bytes of each piece."""
+def piece_tokenizer(path: str) -> Vocabulary:
+    """A sentence piece BPE model."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(len(model))]
     if any("▁" in piece.lstrip("▁") for piece in pieces):
         raise ValueError(f"{path} has pieces that go on after a word's end")
-    spelled = {
-        i: bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+    spelled = [
+        bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
         for i, piece in enumerate(pieces)
-    }
-    return model.encode, spelled
+    ]
+    return Vocabulary(model.encode, spelled, list(map(str, range(len(spelled)))))
 
 
 def align(text: str, byte_path: str, piece_path: str) -> Alignment | None:
     """Align a text that starts with a space; none if a tokenizer does not keep its bytes."""
-    (encode_a, bytes_a), (encode_b, bytes_b) = byte_tokenizer(byte_path), piece_tokenizer(piece_path)
+    (encode_a, bytes_a, text_a), (encode_b, bytes_b, text_b) = byte_tokenizer(byte_path), piece_tokenizer(piece_path)
     a, b = encode_a(text), encode_b(text[1:])  # the second one adds the space itself
-    spelled_a, spelled_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
+    spelled_a, spelled_b = list(map(bytes_a.__getitem__, a)), list(map(bytes_b.__getitem__, b))
     if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
         return None
     # Words are short: plain lists are several times faster here than numpy arrays.
     ends_a, ends_b = list(accumulate(map(len, spelled_a))), list(accumulate(map(len, spelled_b)))
-    groups, links, last_a, last_b = [], array("q"), 0, 0
+    names_a, names_b = list(map(text_a.__getitem__, a)), list(map(text_b.__getitem__, b))
+    groups, links, last_a, last_b = [], [], 0, 0
     for i, j in shared_ends(ends_a, ends_b):
-        groups.append(f"{','.join(map(str, a[last_a : i + 1]))}|{','.join(map(str, b[last_b : j + 1]))}")
+        groups.append(",".join(names_a[last_a : i + 1]) + "|" + ",".join(names_b[last_b : j + 1]))
         links.append(a[i] << 32 | b[j])
         last_a, last_b = i + 1, j + 1
-    return Alignment(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
+    return Alignment(len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes())
 
 
-@lru_cache(maxsize=WORDS_KEPT)
-def _align_kept(text: str, byte_path: str, piece_path: str) -> Alignment | None:
-    return align(text, byte_path, piece_path)
+@lru_cache(maxsize=2)
+def _remembering(byte_path: str, piece_path: str) -> Callable[[str], Alignment | None]:
+    """`align` for two tokenizers, with a memory for frequent words."""
+    return lru_cache(maxsize=WORDS_KEPT)(partial(align, byte_path=byte_path, piece_path=piece_path))
 
 
 def align_text(text: str, byte_path: str, piece_path: str) -> Alignment | None:
@@ -133,7 +145,8 @@ def align_text(text: str, byte_path: str, piece_path: str) -> Alignment | None:
     if not text:
         return None
     words = _WORD_STARTS.split(f" {text}")
-    found = [(_align_kept if len(w) <= LONGEST_KEPT else align)(w, byte_path, piece_path) for w in words]
+    known = _remembering(byte_path, piece_path)
+    found = [known(word) if len(word) <= LONGEST_KEPT else align(word, byte_path, piece_path) for word in words]
     if None in found:
         return None
     n_a, n_b, n_groups, groups, links = zip(*found, strict=True)

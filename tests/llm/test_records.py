@@ -87,3 +87,14 @@ def test_mixing(spark):
     assert max(Counter((r.doc_id, r.epoch) for r in found).values()) == 1
     assert {r.doc_id for r in found}.isdisjoint({9000, 9001})
     assert mix_documents(docs.limit(0), [F.col("lang")], {}).count() == 0
+
+
+def test_sources_that_are_not_read_give_their_branch_no_room(spark):
+    rows = [(i, "one two", lang, source) for i, (lang, source) in enumerate([("en", "a"), ("en", "b"), ("de", "a")] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mix_documents(docs, [F.col("lang"), F.col("source")], {("en", "a"): 0.0, ("en", "b"): 1.0}, budget=600, max_epochs=2)
+    tokens = Counter((r.lang, r.source) for r in mixed.collect())
+    assert tokens == {("en", "b"): 150, ("de", "a"): 150}
+    skewed = mix_documents(docs, [F.col("lang"), F.col("source")], {("en",): 9.0, ("en", "a"): 0.0}, budget=600, max_epochs=1)
+    # English could only give 400 tokens if source a were read; German text takes what is missing.
+    assert Counter(r.lang for r in skewed.collect()) == {"en": 100, "de": 100}

@@ -39,6 +39,8 @@ def test_contamination(spark, block_bytes):
                                   "item_id string, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in contamination(docs, items, 10, block_bytes).collect()}
     assert found == {0: (14, 12, ["a", "c"]), 1: (10, 0, []), 2: (4, 2, ["b"]), 3: (0, 0, []), 4: (0, 0, []), 5: (1, 0, [])}
+    twins = docs.where("doc_id in (0, 2)").withColumn("doc_id", F.lit(7).cast("long"))
+    assert sorted(r.n_hit for r in contamination(twins, items, 10, block_bytes).collect()) == [2, 12]
     clean = drop_contaminated(docs, items, 10, block_bytes)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {1, 3, 4, 5}
     cut = {r.doc_id: r.text for r in cut_contaminated_spans(docs, items).collect()}
@@ -72,6 +74,16 @@ def test_classifiers(spark, fit, score, bad):
     assert {r.score for r in docs.select(score(nothing, F.col("text")).alias("score")).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("per_class", [2, 4, 9])
+def test_quality_from_few_labels(spark, per_class):
+    rows = labelled(spark, "$$$$$$$")
+    few = rows.where(f"label = 1 and doc_id < {3 * per_class} or label = 0 and doc_id between 100 and {99 + per_class * 3 // 2}")
+    model = fit_quality(rows.drop("label"), few.drop("text"), "label", F.lit(True))
+    scored = rows.where("label is not null").withColumn("score", quality_score(model, F.col("text")))
+    means = {r.label: r.score for r in scored.groupBy("label").agg(F.avg("score").alias("score")).collect()}
+    assert means[1] > means[0] + 0.1
+
+
 def test_language_model(spark):
     """Counts are exact, no probability is 0, and familiar sequences are likelier."""
     train = ["a b a b c", "b a c", "a b", None, "A d d e a b"]

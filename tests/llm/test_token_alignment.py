@@ -32,7 +32,7 @@ def test_alignment(spark):
     texts = ["".join(rng.choices(signs, k=rng.randrange(1, 60))) for _ in range(150)]
     texts += [None, "", " ", "  two", "end ", "plain words here", "plain words here"]
     rows, counts = [], Counter()
-    (_, bytes_a), (encode_b, bytes_b) = byte_tokenizer(PATHS[0]), piece_tokenizer(PATHS[1])
+    (_, bytes_a, _), (encode_b, bytes_b, _) = byte_tokenizer(PATHS[0]), piece_tokenizer(PATHS[1])
     for text in texts:
         a, b = (reader.encode(f" {text}", add_special_tokens=False).ids, encode_b(text)) if text else ([], [])
         spelled = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
