@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import alerts, approx, forecast, marts, quality, rankings, reports, series
+from casewatch.operators import alerts, approx, forecast, hotspots, marts, quality, rankings, reports, series
 from casewatch.session import materialize
 from casewatch.sources.tables import read_cases
 
@@ -300,3 +300,8 @@ def district_week_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dashboard figure for any choice of department, year, age band, sex and severity."""
     return marts.dashboard_cube(_cases(spark, tables_dir))
+
+
+def case_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when each department's cases were most concentrated, from a week in a district to half a year everywhere."""
+    return hotspots.case_hotspots(_cases(spark, tables_dir))

@@ -1,11 +1,12 @@
 """Rewriting the case table in a read-optimised layout.
 
 Files are partitioned by year (so a year filter prunes directories), rows are
-range-partitioned and sorted by department, week and district code within a
-year (so Parquet min/max statistics skip row groups for department and week
-filters), and a Parquet bloom filter on ubigeo lets readers skip row groups
-for a district code. Range partitioning samples the key distribution, so a
-department holding a large share of a year is split over several tasks.
+gathered by year and department and sorted by department, week and district code
+(so Parquet min/max statistics skip row groups for department and week filters),
+and a Parquet bloom filter on ubigeo lets readers skip row groups for a district
+code. Spark rebalances the rows by their measured size: a large department-year is
+split over several tasks, small ones share a task, so the number of tasks grows
+with the table.
 """
 
 from __future__ import annotations
@@ -20,13 +21,10 @@ from casewatch.sources.tables import read_cases
 CLUSTER_KEYS = ("year", "department", "epidemiological_week", "ubigeo")
 
 
-def write_layout(cases: DataFrame, path: str, partitions: int | None = None,
-                 ubigeo_ndv: int = 100_000) -> DataFrame:
+def write_layout(cases: DataFrame, path: str, ubigeo_ndv: int = 100_000) -> DataFrame:
     """Write `cases` to `path` in the read-optimised layout and return the table read back."""
-    spark = cases.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        cases.repartitionByRange(n, *CLUSTER_KEYS)
+        cases.hint("rebalance", "year", "department")
         .sortWithinPartitions(*CLUSTER_KEYS)
         .write.mode("errorifexists")
         .partitionBy("year")
@@ -34,7 +32,7 @@ def write_layout(cases: DataFrame, path: str, partitions: int | None = None,
         .option("parquet.bloom.filter.expected.ndv#ubigeo", str(ubigeo_ndv))
         .parquet(path)
     )
-    return read_layout(spark, path)
+    return read_layout(cases.sparkSession, path)
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:

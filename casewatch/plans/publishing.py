@@ -9,16 +9,20 @@ once and staged, so the case table is scanned a single time per report run.
 from __future__ import annotations
 
 import logging
+import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.operators import marts, rankings, reports
-from casewatch.plans.loading import load_feed, read_feed
+from casewatch.functions import share_pct
+from casewatch.operators import marts, rankings, reports, series
+from casewatch.plans.loading import accepted_and_status, load_feed, read_feed
 from casewatch.schema import CASE_COLUMNS
-from casewatch.session import scratch_dir
-from casewatch.sources.tables import read_cases
+from casewatch.session import broadcast_if_small, materialize, scratch_dir
+from casewatch.sources.tables import point_table, read_cases, write_version
 
 log = logging.getLogger(__name__)
 
@@ -150,3 +154,65 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_mart_views(spark, "cases")
     run = write_reports(spark.table("cases").select(*CASE_COLUMNS), scratch_dir(spark, "reports"))
     return spark.read.parquet(run.locations["executive_summary"])
+
+
+@dataclass(frozen=True)
+class QualityGate:
+    """What a load must keep to before readers may see it."""
+
+    min_loaded_pct: float = 90.0
+    max_other_pct: float = 1.0
+    max_new_gaps: int = 0
+
+
+def publish_if_good(cases: DataFrame, source_rows: int, table: str, root: str, gate: QualityGate = QualityGate()) -> dict:
+    """Write a load aside, test it, and let `table` and the mart views show it only if it passes.
+
+    `source_rows` is how many feed lines the cases come from. Gaps are weeks without
+    any case that the table published so far does not have. After a load that fails
+    the test, or whose write fails, table and views are as before.
+    """
+    spark = cases.sparkSession
+    location, rows = write_version(cases.select(*CASE_COLUMNS), table, root)
+    load = spark.read.parquet(location)
+    shares = load.agg(F.count_if(F.col("severity_level") == "other").alias("other"), F.count("*").alias("rows")).select(
+        share_pct("rows", F.lit(source_rows).cast("long")).alias("loaded"), share_pct("other", "rows").alias("other")
+    ).first()
+    new_gaps = 0
+    if spark.catalog.tableExists(table):
+        new_gaps = series.week_gaps(load).join(
+            series.week_gaps(spark.table(table)), ["year", "epidemiological_week"], "left_anti"
+        ).count()
+    passed = (
+        rows > 0 and shares["loaded"] >= gate.min_loaded_pct and shares["other"] <= gate.max_other_pct
+        and new_gaps <= gate.max_new_gaps
+    )
+    if passed:
+        point_table(spark, table, location)
+        publish_mart_views(spark, table)
+    return {"loaded_pct": shares["loaded"], "other_pct": shares["other"], "new_gaps": new_gaps, "passed": passed, "rows": rows}
+
+
+LOAD_DAYS = tuple(date(year, 1, 1) for year in range(2022, 2026))
+
+
+def gated_publish(spark: SparkSession, tables_dir: str, days: Sequence[date] = LOAD_DAYS,
+                  gate: QualityGate = QualityGate()) -> DataFrame:
+    """Load the deliveries received before each of some days (UTC) in turn, and publish the loads that pass the gate."""
+    feed, batches = read_feed(spark, tables_dir)
+    cases, status = accepted_and_status(feed, batches)
+    deliveries = materialize(status.select("batch_id", "read_rows").join(batches.select("batch_id", "received_at"), "batch_id"))
+    root = scratch_dir(spark, "warehouse")
+    # A table of its own for every run, so that nothing is published at first.
+    table = os.path.basename(root).replace("-", "_")
+    outcomes, published = [], 0
+    for day in days:
+        before = deliveries.where(F.col("received_at") < F.lit(f"{day}T00:00:00Z").cast("timestamp"))
+        source_rows = before.agg(F.sum("read_rows")).first()[0] or 0
+        load = cases.join(broadcast_if_small(before.select("batch_id")), "batch_id", "left_semi")
+        found = publish_if_good(load, source_rows, table, root, gate)
+        published = found["rows"] if found["passed"] else published
+        outcomes.append((day, found["loaded_pct"], found["other_pct"], found["new_gaps"], found["passed"], published))
+    return spark.createDataFrame(outcomes, (
+        "received_before date, loaded_pct double, other_pct double, new_gaps long, passed boolean, published_rows long"
+    ))

@@ -612,3 +612,67 @@ SELECT DISTINCT 'district', department, province, district, {_RELEASE_GROUPS}, n
 UNION ALL SELECT DISTINCT 'province', department, province, NULL, {_RELEASE_GROUPS}, n::BIGINT FROM b WHERE n >= 5
 UNION ALL SELECT DISTINCT 'department', department, NULL, NULL, {_RELEASE_GROUPS}, n::BIGINT FROM c WHERE n >= 5
 UNION ALL SELECT DISTINCT 'country', NULL, NULL, NULL, {_RELEASE_GROUPS}, n::BIGINT FROM d WHERE n >= 5"""
+
+# Four loads in turn; each is compared with every load that may be the published one (0: none yet).
+GATED_PUBLISH = f"""WITH RECURSIVE {_CHECKED_FEED},
+loads AS (SELECT k, make_date(2021 + k, 1, 1) AS received_before FROM (VALUES (1), (2), (3), (4)) v(k)),
+parts AS (SELECT k, batch_id FROM loads JOIN feed_batches ON received_at < received_before),
+lines AS (SELECT k, count(*) AS n FROM case_feed JOIN parts USING (batch_id) GROUP BY k),
+loaded AS (SELECT k, year, epidemiological_week AS week, severity_level FROM accepted JOIN parts USING (batch_id)),
+sizes AS (SELECT k, count(*) AS n, count(*) FILTER (severity_level = 'other') AS other FROM loaded GROUP BY k),
+weeks AS (SELECT DISTINCT k, year::BIGINT * 52 + week - 1 AS idx FROM loaded WHERE week BETWEEN 1 AND 52),
+calendar AS (SELECT k, unnest(range(min(idx), max(idx) + 1)) AS idx FROM weeks GROUP BY k),
+gaps AS (SELECT k, idx FROM calendar ANTI JOIN weeks USING (k, idx)),
+tests AS (
+  SELECT l.k, p.k AS published, received_before, coalesce(s.n, 0) AS n,
+    {_pct('coalesce(s.n, 0)', 'coalesce(i.n, 0)')} AS loaded_pct, {_pct('s.other', 's.n')} AS other_pct,
+    CASE WHEN p.k = 0 THEN 0 ELSE (
+      SELECT count(*) FROM gaps g WHERE g.k = l.k AND g.idx NOT IN (SELECT idx FROM gaps o WHERE o.k = p.k)) END AS new_gaps
+  FROM loads l JOIN (SELECT 0 AS k UNION ALL SELECT k FROM loads) p ON p.k < l.k
+  LEFT JOIN sizes s ON s.k = l.k LEFT JOIN lines i ON i.k = l.k),
+judged AS (SELECT *, coalesce(n > 0 AND loaded_pct >= 90 AND other_pct <= 1 AND new_gaps = 0, false) AS passed FROM tests),
+steps AS (
+  SELECT 0 AS k, 0 AS published, 0::BIGINT AS published_rows
+  UNION ALL
+  SELECT j.k, CASE WHEN passed THEN j.k ELSE s.published END, CASE WHEN passed THEN j.n ELSE s.published_rows END
+  FROM steps s JOIN judged j ON j.k = s.k + 1 AND j.published = s.published)
+SELECT received_before, loaded_pct, other_pct, new_gaps::BIGINT AS new_gaps, passed, s.published_rows
+FROM steps s JOIN steps e ON e.k = s.k - 1 JOIN judged j ON j.k = s.k AND j.published = e.published"""
+
+# Every place and period is summed from its own weeks.
+CASE_HOTSPOTS = """WITH calendar AS (
+  SELECT year, week, start + (7 * week - 1)::INTEGER AS day, start + (7 * week - 1)::INTEGER < next + 6 AS in_year
+  FROM (SELECT year, make_date(year, 1, 4) - dayofweek(make_date(year, 1, 4))::INTEGER AS start,
+      make_date(year + 1, 1, 4) - dayofweek(make_date(year + 1, 1, 4))::INTEGER AS next
+    FROM (SELECT DISTINCT year FROM case_records)) y, range(1, 54) w(week)),
+dated AS (
+  SELECT department, province, district, day, case_count AS n FROM case_records c
+  JOIN calendar k ON k.year = c.year AND k.week = c.epidemiological_week AND in_year),
+place_weeks AS (
+  SELECT department, level, province, district, day, sum(n) AS n FROM (
+    SELECT department, 0 AS level, '' AS province, '' AS district, day, n FROM dated
+    UNION ALL SELECT department, 1, province, '', day, n FROM dated WHERE province IS NOT NULL
+    UNION ALL SELECT department, 2, province, district, day, n FROM dated WHERE province IS NOT NULL AND district IS NOT NULL)
+  GROUP BY ALL),
+national AS (SELECT day, sum(n) AS n FROM dated GROUP BY day),
+country AS (
+  SELECT a.day AS first, b.day AS last, sum(m.n) AS t FROM national a
+  JOIN national b ON b.day BETWEEN a.day AND a.day + 175 JOIN national m ON m.day BETWEEN a.day AND b.day GROUP BY ALL),
+periods AS (
+  SELECT a.department, a.level, a.province, a.district, a.day AS first, b.day AS last, sum(m.n) AS c
+  FROM place_weeks a JOIN place_weeks b USING (department, level, province, district)
+  JOIN place_weeks m USING (department, level, province, district)
+  WHERE b.day BETWEEN a.day AND a.day + 175 AND m.day BETWEEN a.day AND b.day GROUP BY ALL),
+expected AS (
+  SELECT p.*, total::DOUBLE * t / (SELECT sum(n) FROM dated) AS e, (SELECT sum(n) FROM dated)::DOUBLE AS n
+  FROM periods p JOIN country USING (first, last)
+  JOIN (SELECT department, level, province, district, sum(n) AS total FROM place_weeks GROUP BY ALL)
+    USING (department, level, province, district)),
+scored AS (
+  SELECT *, round(c * ln(c / e) + CASE WHEN n > c THEN (n - c) * ln((n - c) / (n - e)) ELSE 0 END, 6) AS score
+  FROM expected WHERE c > e)
+SELECT department, nullif(province, '') AS province, nullif(district, '') AS district,
+  f.year::INTEGER AS first_year, f.week::INTEGER AS first_week, l.year::INTEGER AS last_year, l.week::INTEGER AS last_week,
+  c::BIGINT AS cases, e AS expected_cases, score
+FROM scored JOIN calendar f ON f.day = first AND f.in_year JOIN calendar l ON l.day = last AND l.in_year
+QUALIFY row_number() OVER (PARTITION BY department ORDER BY score DESC, last - first, first, level, province, district) = 1"""

@@ -50,28 +50,41 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def replace_table(df: DataFrame, table: str, root: str, partition_by: tuple[str, ...] = (),
+def write_version(df: DataFrame, table: str, root: str, partition_by: tuple[str, ...] = (),
                   fmt: str = "parquet") -> tuple[str, int]:
-    """Replace catalog table `table` with the rows of `df`, keeping the old table on failure.
+    """Write `df` to a new version folder of `table` under `root`; returns the folder and the number of rows.
 
-    The rows go to a new version folder under `root`; the catalog entry is
-    created or repointed only after the write commits, so a rerun never doubles
-    counts and a failed load never leaves a half-written table. Returns the new
-    location and the number of rows written.
+    Readers of the table do not see the rows until `point_table` names the folder.
     """
-    spark = df.sparkSession
     location = f"{root.rstrip('/')}/{table.replace('.', '_')}/version={uuid.uuid4().hex}"
     counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    rows = int(counter.get.get("rows", 0) or 0)
+    return location, int(counter.get.get("rows", 0) or 0)
+
+
+def point_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
+    """Create catalog table `table` over `location`, or let the existing one read from there."""
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(table)}")
     else:
         spark.sql(f"CREATE TABLE {_quote(table)} USING {fmt} LOCATION '{location}'")
+
+
+def replace_table(df: DataFrame, table: str, root: str, partition_by: tuple[str, ...] = (),
+                  fmt: str = "parquet") -> tuple[str, int]:
+    """Replace catalog table `table` with the rows of `df`, keeping the old table on failure.
+
+    The rows go to a new version folder under `root`; the catalog entry is
+    created or repointed only after the write commits, so a rerun never doubles
+    counts and a failed load never leaves a half-written table. Returns the new
+    location and the number of rows written.
+    """
+    location, rows = write_version(df, table, root, partition_by, fmt)
+    point_table(df.sparkSession, table, location, fmt)
     return location, rows
 
 

@@ -53,7 +53,7 @@ def normalise(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if hasattr(value, "isoformat"):
-        return value.replace(tzinfo=None).isoformat()
+        return (value.replace(tzinfo=None) if hasattr(value, "tzinfo") else value).isoformat()
     return value
 
 

@@ -82,6 +82,8 @@ JOBS = {
     "dashboard_cube": (analytics.dashboard_cube, R.DASHBOARD_CUBE),
     "weekly_count_history": (corrections.weekly_count_history, R.COUNT_HISTORY),
     "public_release": (corrections.public_release, R.PUBLIC_RELEASE),
+    "gated_publish": (publishing.gated_publish, R.GATED_PUBLISH),
+    "case_hotspots": (analytics.case_hotspots, R.CASE_HOTSPOTS),
 }
 
 # The feed-reading jobs are slow enough that the odd-rows copy only runs the ones
@@ -90,7 +92,7 @@ ODD_JOBS = [
     "ingest_feed", "contract_violations", "quarantine_rejects", "batch_reconciliation", "redelivery_report",
     "department_weekly", "department_yearly", "identical_case_groups", "null_profile", "week_gaps_by_department",
     "executive_summary", "merge_redeliveries", "load_diff", "replay_quarantine", "complete_places", "dashboard_cube",
-    "weekly_count_history", "public_release",
+    "weekly_count_history", "public_release", "gated_publish", "case_hotspots",
 ]
 
 
