@@ -18,6 +18,7 @@ from casewatch.operators.marts import (
     severity_cases,
 )
 from casewatch.schema import CASE_COLUMNS
+from casewatch.session import materialize
 
 
 def _rule_rows(one_row: DataFrame, rules: list[str], value: str) -> DataFrame:
@@ -79,7 +80,7 @@ def derived_field_mismatches(cases: DataFrame) -> DataFrame:
 
 def mart_totals_check(cases: DataFrame) -> DataFrame:
     """Grand total of cases in the case table and in each of the three marts, and whether they agree."""
-    weekly = department_weekly(cases)
+    weekly = materialize(department_weekly(cases))  # one read for the three marts
 
     def grand_total(mart: DataFrame):
         return mart.agg(F.sum("total_cases").cast("long")).scalar()

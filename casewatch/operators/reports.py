@@ -63,9 +63,9 @@ def leader_columns(cases: DataFrame) -> list[Column]:
     return _leader_columns(department_totals(cases), latest_year_top(cases, 5), severity_mix(cases))
 
 
-def leaders(cases: DataFrame) -> DataFrame:
+def leaders(weekly: DataFrame) -> DataFrame:
     """One row: all-time department, latest-year department and dominant severity, with cases."""
-    return severity_totals(cases).select(*leader_columns(cases))
+    return weekly.agg(F.count("*")).select(*_weekly_leader_columns(weekly))
 
 
 def executive_summary(cases: DataFrame, weekly: DataFrame | None = None) -> DataFrame:
@@ -80,12 +80,14 @@ def severity_mix_from_weekly(weekly: DataFrame) -> DataFrame:
     return totals.unpivot([], list(SEVERITY_LEVELS), "severity", "cases")
 
 
+def _weekly_leader_columns(weekly: DataFrame) -> list[Column]:
+    totals = weekly.groupBy("department").agg(F.sum("total_cases").cast("long").alias("total_cases"))
+    return _leader_columns(totals, latest_year_top(weekly, 5, measure="total_cases"), severity_mix_from_weekly(weekly))
+
+
 def summary_from_weekly(weekly: DataFrame) -> DataFrame:
     """executive_summary computed from a weekly mart, so the case rows are read only once."""
-    totals = weekly.groupBy("department").agg(F.sum("total_cases").cast("long").alias("total_cases"))
-    latest_top = latest_year_top(weekly, 5, measure="total_cases")
-    columns = _leader_columns(totals, latest_top, severity_mix_from_weekly(weekly))
-    return coverage_summary(weekly).select("*", *columns)
+    return coverage_summary(weekly).select("*", *_weekly_leader_columns(weekly))
 
 
 def severity_shares(cases: DataFrame) -> DataFrame:

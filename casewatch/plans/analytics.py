@@ -199,7 +199,7 @@ def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time leader, latest-year leader and dominant severity."""
-    return reports.leaders(_cases(spark, tables_dir))
+    return reports.leaders(materialize(_weekly(spark, tables_dir)))
 
 
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
