@@ -56,13 +56,12 @@ def _col(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Cast to text and remove surrounding Unicode whitespace (the str.strip set).
 
-    Most values have no surrounding whitespace, so the full trim runs only when
-    the first or last character is one of the set.
+    Most values start and end with a visible ASCII character (U+0021-007E), so
+    the full trim runs only on the others.
     """
     text = _col(c).cast("string")
-    spaces = F.lit(WHITESPACE)
-    at_edge = F.contains(spaces, F.substring(text, 1, 1)) | F.contains(spaces, F.substring(text, -1, 1))
-    return F.when(at_edge, F.btrim(text, spaces)).otherwise(text)
+    visible = F.ascii(text).between(0x21, 0x7E) & F.ascii(F.substring(text, -1, 1)).between(0x21, 0x7E)
+    return F.when(visible, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:

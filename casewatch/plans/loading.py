@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from casewatch.functions import share_pct
 from casewatch.operators import quality, timeliness, validation
 from casewatch.schema import CASE_COLUMNS
-from casewatch.session import scratch_dir
+from casewatch.session import compiled_methods, scratch_dir
 from casewatch.sources.delimited import deliveries_from_files
 from casewatch.sources.tables import read_table, replace_table
 
@@ -52,7 +52,8 @@ def stage_checked(feed: DataFrame) -> DataFrame:
     """
     spark = feed.sparkSession
     staging = scratch_dir(spark, "staging")
-    validation.checked_rows(feed).write.mode("errorifexists").parquet(staging)
+    with compiled_methods(spark):
+        validation.checked_rows(feed).write.mode("errorifexists").parquet(staging)
     return spark.read.parquet(staging)
 
 

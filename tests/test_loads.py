@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewatch.operators import validation
+from casewatch.plans import loading
 from casewatch.plans.deliveries import DeliveryTable, IncrementalLoader, redelivery_report
 from casewatch.plans.loading import load_feed, read_feed
 from casewatch.schema import RAW_COLUMNS
@@ -143,3 +144,18 @@ def test_append_reports_the_rows_written(spark, scratch):
     assert append_table(spark.range(3).toDF("x"), f"{scratch}/t") == 3
     assert append_table(spark.range(2).toDF("x"), f"{scratch}/t") == 2
     assert spark.read.parquet(f"{scratch}/t").count() == 5
+
+
+def test_cleaning_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch):
+    limits = []
+    checked_rows = validation.checked_rows
+
+    def noted(feed):
+        limits.append(int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        return checked_rows(feed)
+
+    monkeypatch.setattr(validation, "checked_rows", noted)
+    before = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    assert loading.stage_checked(raw_frame(spark, [raw_row()], batch_id=1)).count() == 1
+    assert limits == [8000]
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) == before
