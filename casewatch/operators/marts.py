@@ -8,10 +8,14 @@ departments x years x weeks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casewatch.functions import share_pct
 
@@ -135,19 +139,86 @@ def department_totals(cases: DataFrame) -> DataFrame:
 CUBE_FILTERS = ("department", "year", "age_group", "sex", "severity_level")
 
 
+def _is_set(place: int) -> Column:
+    return F.col("choice").bitwiseAND(1 << place) != 0
+
+
+def _for_every_choice(rows: DataFrame) -> DataFrame:
+    """Each row once for every choice of filters: `choice` has one bit for each filter, and those not set are null."""
+    every = rows.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit((1 << len(CUBE_FILTERS)) - 1))))
+    return every.withColumns({name: F.when(_is_set(i), F.col(name)) for i, name in enumerate(CUBE_FILTERS)})
+
+
+def _place_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """How many places every choice and combination of filter values has; the rows are sorted by place, the last column."""
+    place = rows.column(rows.num_columns - 1)
+    changes = pc.not_equal(place[1:], place[:-1]).to_numpy(zero_copy_only=False)
+    places = np.concatenate([[0], np.cumsum(changes)]).astype(np.int64)
+    combined, choices, firsts, counts = {}, [], [], []
+    for choice in range(1 << len(CUBE_FILTERS)):
+        if choice:
+            top = choice.bit_length() - 1
+            encoded = rows.column(top).dictionary_encode(null_encoding="encode")
+            values = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+            keys = combined[choice ^ (1 << top)] * len(encoded.dictionary) + values
+        else:
+            keys = np.zeros(len(places), np.int64)
+        _, first, keys = np.unique(keys, return_index=True, return_inverse=True)
+        combined[choice] = keys
+        counts.append(np.bincount(np.unique(places * len(first) + keys) % len(first)))
+        choices.append(np.full(len(first), choice, np.int32))
+        firsts.append(first)
+    choice, first = np.concatenate(choices), np.concatenate(firsts)
+    filters = [rows.column(i).take(pa.array(first, mask=choice & (1 << i) == 0)) for i in range(len(CUBE_FILTERS))]
+    return pa.record_batch([pa.array(choice), *filters, pa.array(np.concatenate(counts))], ["choice", *CUBE_FILTERS, "places"])
+
+
+def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_place_counts` of whole places: the last one of a batch may go on in the next."""
+    left = None
+    for batch in batches:
+        rows = batch if left is None else pa.concat_batches([left, batch])
+        if not rows.num_rows:
+            continue
+        place = rows.column(rows.num_columns - 1)
+        start = pc.index(place, place[-1]).as_py()
+        if start:
+            yield _place_counts(rows.slice(0, start))
+        left = rows.slice(start)
+    if left is not None:
+        yield _place_counts(left)
+
+
+def _places_by_choice(cases: DataFrame, place: str, count: str) -> DataFrame:
+    """How many different values of `place` every choice and combination of filter values has.
+
+    All rows of a place are brought together once. Whatever filters are set, its
+    repeats then meet in the same task, and only counts are shuffled again.
+    """
+    held = cases.where(F.col(place).isNotNull()).select(*CUBE_FILTERS, place).distinct()
+    fields = [T.StructField("choice", T.IntegerType()), *[held.schema[name] for name in CUBE_FILTERS]]
+    schema = T.StructType([*fields, T.StructField("places", T.LongType())])
+    counts = held.repartition(place).sortWithinPartitions(place).mapInArrow(_count_places, schema)
+    return counts.groupBy("choice", *CUBE_FILTERS).agg(F.sum("places").alias(count))
+
+
 def dashboard_cube(cases: DataFrame) -> DataFrame:
     """Cases, districts, localities and mean age for every choice of the five dashboard filters.
 
     `grouped_by` names the filters that are set; the other filter columns are
-    null. A null in the data is a value of its own. Rows are first reduced to one
-    per combination of filters and place, so the 32 choices multiply that table
-    and not the cases.
+    null. A null in the data is a value of its own. Cases and ages are first
+    added up per combination of all filters, so the 32 choices multiply that
+    small table and not the cases.
     """
-    places = cases.groupBy(*CUBE_FILTERS, "ubigeo", "locality_code").agg(
+    sums = _for_every_choice(cases.groupBy(*CUBE_FILTERS).agg(
         F.sum("case_count").alias("cases"), F.sum("age_years").alias("age_sum"), F.count("age_years").alias("ages")
+    ))
+    parts = sums.unionByName(_places_by_choice(cases, "ubigeo", "districts"), allowMissingColumns=True).unionByName(
+        _places_by_choice(cases, "locality_code", "localities"), allowMissingColumns=True
     )
-    names = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_FILTERS])
-    return places.cube(*CUBE_FILTERS).agg(
-        names.alias("grouped_by"), F.sum("cases").alias("cases"), F.countDistinct("ubigeo").alias("districts"),
-        F.countDistinct("locality_code").alias("localities"), (F.sum("age_sum") / F.sum("ages")).alias("avg_age_years"),
-    ).select("grouped_by", *CUBE_FILTERS, "cases", "districts", "localities", "avg_age_years")
+    names = F.concat_ws(",", *[F.when(_is_set(i), F.lit(name)) for i, name in enumerate(CUBE_FILTERS)])
+    return parts.groupBy("choice", *CUBE_FILTERS).agg(
+        F.sum("cases").alias("cases"), F.coalesce(F.sum("districts"), F.lit(0)).alias("districts"),
+        F.coalesce(F.sum("localities"), F.lit(0)).alias("localities"),
+        (F.sum("age_sum") / F.sum("ages")).alias("avg_age_years"),
+    ).select(names.alias("grouped_by"), *CUBE_FILTERS, "cases", "districts", "localities", "avg_age_years")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewatch.operators import marts, quality, rankings, reports, series
 from casewatch.schema import CASE_SCHEMA
@@ -113,3 +114,30 @@ def test_empty_table(spark):
     assert tuple(reports.severity_reconciliation(empty).first()) == (0, 0, 0, True)
     assert series.week_gaps(marts.department_weekly(empty)).count() == 0
     assert tuple(quality.mart_totals_check(empty).first()) == (None, None, None, None, True)
+
+
+def test_cube_counts_places_that_span_batches_once(spark, cases):
+    # Made-up places: two localities in one district; a batch holds two rows at most.
+    place = F.when(F.col("department") == "A", "1").when(F.col("department") == "C", "2")
+    placed = cases.withColumns({"locality_code": place, "ubigeo": F.lit("010101")})
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 2)
+    try:
+        rows = {(r.grouped_by, r.department, r.year): r for r in marts.dashboard_cube(placed).collect()
+                if r.grouped_by in ("", "department", "department,year")}
+    finally:
+        spark.conf.set(size, before)
+    found = {key: (r.cases, r.districts, r.localities) for key, r in rows.items()}
+    assert found == {
+        ("", None, None): (10, 1, 2),
+        ("department", "A", None): (7, 1, 1), ("department", "B", None): (2, 1, 0), ("department", "C", None): (1, 1, 1),
+        ("department,year", "A", 2023): (3, 1, 1), ("department,year", "A", 2024): (4, 1, 1),
+        ("department,year", "B", 2024): (2, 1, 0), ("department,year", "C", 2023): (1, 1, 1),
+    }
+
+
+def test_cube_does_not_multiply_the_cases(spark, cases):
+    # Only sums and places are repeated for every choice of filters.
+    plan = marts.dashboard_cube(cases)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
