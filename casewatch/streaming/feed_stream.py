@@ -34,14 +34,16 @@ FEED_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """A streaming DataFrame of raw feed lines (14 raw columns and batch_id) from files under `path`."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .format(fmt)
-        .load(path)
-    )
+def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, fmt: str = "parquet",
+                bytes_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of raw feed lines (14 raw columns and batch_id) from files under `path`.
+
+    Every micro-batch has a fixed cost, whatever it loads. With `bytes_per_trigger`
+    it takes files up to that size instead of a number of files, so a backlog of
+    many small files needs few micro-batches.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if bytes_per_trigger is None else ("maxBytesPerTrigger", bytes_per_trigger)
+    return spark.readStream.schema(FEED_SCHEMA).option(*limit).format(fmt).load(path)
 
 
 @dataclass

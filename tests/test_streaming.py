@@ -80,3 +80,16 @@ def test_replaying_a_micro_batch_rewrites_the_same_output(spark, scratch):
     sink(micro, 0)
     assert fs.streamed_cases(spark, f"{scratch}/out").count() == 2
     assert sum(r.total_cases for r in fs.streamed_department_weekly(spark, f"{scratch}/out").collect()) == 2
+
+
+def test_many_small_files_are_one_micro_batch(spark, scratch):
+    records = [(b, f"f{b}.csv", dt.datetime(2024, 1, b), None, HEADER) for b in range(1, 5)]
+    batches = spark.createDataFrame(
+        records, "batch_id long, file_name string, received_at timestamp, declared_rows int, header_line string"
+    )
+    for b in range(1, 5):
+        raw_frame(spark, [raw_row()], batch_id=b).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    sink = fs.FeedStreamSink(lambda: batches, f"{scratch}/out")
+    fs.run_feed_stream(fs.feed_stream(spark, f"{scratch}/in", bytes_per_trigger=1 << 20), sink, f"{scratch}/checkpoint")
+    assert fs.streamed_cases(spark, f"{scratch}/out").count() == 4
+    assert spark.read.parquet(f"{scratch}/out/epochs").count() == 1
