@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from casewatch.plans.loading import load_feed_files
 from casewatch.schema import RAW_COLUMNS
+from casewatch.session import COMPILED_METHOD_BYTES
 from casewatch.sources.delimited import read_feed_files
 from tests.helpers import raw_row
 
@@ -78,3 +80,15 @@ def test_short_lines_pad_with_nulls_and_header_only_files_add_nothing(spark, scr
     assert len(rows) == 1
     assert rows[0].ubigeo == "071203"
     assert (rows[0].localcod, rows[0].edad, rows[0].tipo_edad, rows[0].sexo) == (None, None, None, None)
+
+
+def test_reading_runs_in_methods_that_the_jvm_compiles(spark, scratch, capsys):
+    header = list(RAW_COLUMNS)
+    _write(f"{scratch}/batch_id=1", "a.csv", header, [_line(raw_row(), header)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        read_feed_files(spark, f"{scratch}/*/*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= COMPILED_METHOD_BYTES
