@@ -44,16 +44,20 @@ def read_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, tables_dir, FEED_TABLE), read_table(spark, tables_dir, BATCHES_TABLE)
 
 
-def stage_checked(feed: DataFrame) -> DataFrame:
+def stage_checked(feed: DataFrame, columns: set[str] | None = None) -> DataFrame:
     """Clean and check every feed line once, stage the result as Parquet and return it read back.
 
     The staged copy lives under the shared checkpoint folder; it carries the
     case columns plus batch_id, raw_age, age_number, is_complete and violates.
+    With `columns` it keeps only those besides batch_id, is_complete and violates.
     """
     spark = feed.sparkSession
     staging = scratch_dir(spark, "staging")
+    rows = validation.checked_rows(feed)
+    if columns is not None:
+        rows = rows.select("batch_id", "is_complete", "violates", *sorted(columns))
     with compiled_methods(spark):
-        validation.checked_rows(feed).write.mode("errorifexists").parquet(staging)
+        rows.write.mode("errorifexists").parquet(staging)
     return spark.read.parquet(staging)
 
 

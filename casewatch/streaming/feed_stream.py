@@ -51,13 +51,15 @@ class MartState:
     """An additive mart kept as one state folder per micro-batch.
 
     `measures()` gives the partial aggregates of one micro-batch by name;
-    merging two states sums them.
+    merging two states sums them. `reads` names the case columns they are made
+    from, besides the keys; without it all columns are kept for them.
     """
 
     name: str
     keys: tuple[str, ...]
     measures: Callable[[], dict]
     publish: Callable[[DataFrame], DataFrame] | None = None
+    reads: tuple[str, ...] | None = None
 
     def partial(self, cases: DataFrame) -> DataFrame:
         return cases.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.measures().items()])
@@ -84,6 +86,7 @@ WEEKLY_STATE = MartState(
         "male_cases": _count_where(F.col("sex") == "M"),
         "female_cases": _count_where(F.col("sex") == "F"),
     },
+    reads=("case_count", "severity_level", "age_years", "sex"),
 )
 
 NATIONAL_STATE = MartState(
@@ -95,6 +98,7 @@ NATIONAL_STATE = MartState(
         "alert_cases": _count_where(F.col("severity_level") == "alert"),
         "severe_cases": _count_where(F.col("severity_level") == "severe"),
     },
+    reads=("case_count", "severity_level"),
 )
 
 DEPARTMENT_STATE = MartState(
@@ -102,6 +106,7 @@ DEPARTMENT_STATE = MartState(
     ("department",),
     lambda: {"total_cases": F.sum("case_count").cast("long")},
     publish=lambda state: top_k(state.select("department", "total_cases"), 10),
+    reads=("case_count",),
 )
 
 
@@ -148,7 +153,7 @@ class FeedStreamSink:
         known = broadcast_if_small(records.select("batch_id"))
         self._write(lines.join(known, "batch_id", "left_anti").select(*FEED_SCHEMA.names), "waiting", step)
         lines = lines.join(known, "batch_id", "left_semi")
-        checked = stage_checked(lines)  # each micro-batch is cleaned once
+        checked = stage_checked(lines, self._columns())  # each micro-batch is cleaned once
         status = validation.batch_status(lines, records, checked=checked)
         cases = validation.accepted_cases(lines, status, checked=checked)
         if self.write_cases:
@@ -162,6 +167,12 @@ class FeedStreamSink:
                 self._write(mart.publish(self._read(spark, mart.name, step)), f"{mart.name}_published", step)
         self._write(spark.range(1), "epochs", step)
 
+    def _columns(self) -> set[str] | None:
+        """The case columns that the outputs need; None means all."""
+        if self.write_cases or any(mart.reads is None for mart in self.marts):
+            return None
+        return {c for mart in self.marts for c in (*mart.keys, *mart.reads)}
+
     def _last_step(self, spark: SparkSession, before: int | None = None) -> int | None:
         steps = read_if_there(spark, f"{self.root}/epochs")
         if steps is None:

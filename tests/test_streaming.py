@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from casewatch.operators import marts, rankings, validation
+from casewatch.plans.loading import stage_checked
 from casewatch.schema import RAW_COLUMNS
 from casewatch.streaming import feed_stream as fs
 from tests.helpers import raw_frame, raw_row, same_rows
@@ -93,3 +94,21 @@ def test_many_small_files_are_one_micro_batch(spark, scratch):
     fs.run_feed_stream(fs.feed_stream(spark, f"{scratch}/in", bytes_per_trigger=1 << 20), sink, f"{scratch}/checkpoint")
     assert fs.streamed_cases(spark, f"{scratch}/out").count() == 4
     assert spark.read.parquet(f"{scratch}/out/epochs").count() == 1
+
+
+def test_a_stream_without_case_table_stages_only_what_its_marts_read(spark, scratch, monkeypatch):
+    records = [(1, "f1.csv", dt.datetime(2024, 1, 1), None, HEADER)]
+    batches = spark.createDataFrame(
+        records, "batch_id long, file_name string, received_at timestamp, declared_rows int, header_line string"
+    )
+    staged = []
+    monkeypatch.setattr(fs, "stage_checked", lambda *args: staged.append(stage_checked(*args)) or staged[-1])
+    marts_kept = [fs.WEEKLY_STATE, fs.NATIONAL_STATE, fs.DEPARTMENT_STATE]
+    fs.FeedStreamSink(lambda: batches, f"{scratch}/out", write_cases=False, marts=marts_kept)(
+        raw_frame(spark, [raw_row(), raw_row(semana="11")], batch_id=1), 0
+    )
+    assert set(staged[0].columns) == {
+        "batch_id", "is_complete", "violates", "department", "year", "epidemiological_week", "case_count",
+        "severity_level", "age_years", "sex",
+    }
+    assert sum(r.total_cases for r in fs.streamed_national_weekly(spark, f"{scratch}/out").collect()) == 2
