@@ -55,9 +55,12 @@ def identical_case_groups(cases: DataFrame) -> DataFrame:
     """Every combination of all 18 columns occurring more than once, with its number of copies.
 
     Grouping treats nulls as equal; partial aggregation absorbs heavily repeated rows.
+    As most rows are distinct, it holds nearly all rows of a task in memory. So rows are
+    first dealt into parts of limited size, whatever the size of the stored files.
     """
+    dealt = cases.withColumn("deal", F.xxhash64(*CASE_COLUMNS)).hint("rebalance", "deal")
     return (
-        cases.groupBy(*CASE_COLUMNS)
+        dealt.groupBy(*CASE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

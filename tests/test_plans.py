@@ -31,6 +31,12 @@ def test_weekly_mart_aggregates_partially_before_the_shuffle(spark, sf001):
     assert plan.index("Exchange") > plan.index("HashAggregate")
 
 
+def test_identical_rows_are_counted_in_parts_of_limited_size(spark, sf001):
+    plan = _plan(analytics.identical_case_groups(spark, sf001))
+    assert plan.count("HashAggregate") == 2
+    assert plan.index("REBALANCE_PARTITIONS_BY_COL") > plan.rindex("HashAggregate")
+
+
 def test_global_top_k_is_a_bounded_merge_not_a_sort(spark, sf001):
     plan = _plan(analytics.top_departments(spark, sf001))
     assert "TakeOrderedAndProject" in plan
