@@ -18,7 +18,7 @@ from casewatch.plans.deliveries import latest_deliveries
 from casewatch.plans.loading import CASE_TABLE, accepted_and_status, load_feed, read_feed, stage_checked
 from casewatch.schema import CASE_COLUMNS
 from casewatch.session import broadcast_if_small, materialize, scratch_dir
-from casewatch.sources.tables import read_cases, replace_table
+from casewatch.sources.tables import append_table, read_cases, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -80,11 +80,12 @@ def replay_quarantine(spark: SparkSession, tables_dir: str, sexes: Mapping[str,
     report = load_feed(feed, batches, CASE_TABLE, warehouse)
     location, _ = replace_table(validation.quarantine(feed, report.status), "quarantine", warehouse)
     recovered, left = release_quarantined(spark.read.parquet(location), sexes)
-    cases = spark.read.parquet(report.location).select(*CASE_COLUMNS).unionByName(recovered.select(*CASE_COLUMNS))
-    location, rows = replace_table(cases, CASE_TABLE, warehouse)
+    # The rows loaded before stay as they are stored; only the recovered ones are written.
+    rows = append_table(recovered.select(*CASE_COLUMNS), report.location)
+    spark.catalog.refreshTable(CASE_TABLE)
     replace_table(left, "quarantine", warehouse)
-    log.info("%d rows recovered from quarantine", rows - report.rows_loaded)
-    return spark.read.parquet(location).select(*CASE_COLUMNS)
+    log.info("%d rows recovered from quarantine", rows)
+    return spark.read.parquet(report.location).select(*CASE_COLUMNS)
 
 
 def district_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

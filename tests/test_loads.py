@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from casewatch.operators import validation
-from casewatch.plans import loading
+from casewatch.plans import corrections, loading
 from casewatch.plans.deliveries import DeliveryTable, IncrementalLoader, redelivery_report
 from casewatch.plans.loading import load_feed, read_feed
 from casewatch.schema import RAW_COLUMNS
@@ -159,3 +160,15 @@ def test_cleaning_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch):
     assert loading.stage_checked(raw_frame(spark, [raw_row()], batch_id=1)).count() == 1
     assert limits == [8000]
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) == before
+
+
+def test_recovered_rows_are_added_without_rewriting_the_table(spark, scratch):
+    _batches(spark, [(1, "ok.csv", 1, 2, HEADER), (2, "spelled.csv", 2, 2, HEADER)]).write.parquet(f"{scratch}/feed_batches.parquet")
+    feed = _feed(spark, {1: [raw_row(), raw_row()], 2: [raw_row(sexo="Femenino"), raw_row(ano="s/d")]})
+    feed.write.parquet(f"{scratch}/case_feed.parquet")
+    found = corrections.replay_quarantine(spark, scratch)
+    assert sorted(r.sex for r in found.collect()) == ["F", "M", "M"]
+    assert spark.table(loading.CASE_TABLE).count() == 3
+    assert [r.reason for r in spark.table("quarantine").collect()] == ["year"]
+    versions = Path(found.inputFiles()[0].removeprefix("file:")).parent.parent
+    assert len(list(versions.iterdir())) == 1
