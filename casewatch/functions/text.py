@@ -57,10 +57,12 @@ def strip_text(c: Column | str) -> Column:
     """Cast to text and remove surrounding Unicode whitespace (the str.strip set).
 
     Most values start and end with a visible ASCII character (U+0021-007E), so
-    the full trim runs only on the others.
+    the full trim runs only on the others. Texts compare byte by byte, and the last
+    byte is taken without counting characters.
     """
     text = _col(c).cast("string")
-    visible = F.ascii(text).between(0x21, 0x7E) & F.ascii(F.substring(text, -1, 1)).between(0x21, 0x7E)
+    last = F.substring(text.cast("binary"), -1, 1)
+    visible = (text >= "!") & (text < "\x7f") & (last >= F.lit(b"!")) & (last < F.lit(b"\x7f"))
     return F.when(visible, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 

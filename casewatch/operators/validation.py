@@ -62,7 +62,8 @@ def header_report(batches: DataFrame, sep: str = ";") -> DataFrame:
 def _breach_checks() -> list[tuple[str, str, Column]]:
     """(column_name, rule, condition) for every rule of the case table's contract."""
     checks = [(c, "null", F.col(c).isNull()) for c in NOT_NULL_COLUMNS]
-    checks += [(c, "too_long", F.length(c) > width) for c, width in TEXT_WIDTHS.items()]
+    # Characters are counted only where the bytes, whose number is known, exceed the width.
+    checks += [(c, "too_long", (F.octet_length(c) > width) & (F.length(c) > width)) for c, width in TEXT_WIDTHS.items()]
     checks.append(("age_value", "out_of_range", F.abs(F.col("age_number")) >= AGE_VALUE_LIMIT))
     return checks
 
