@@ -5,11 +5,13 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from casewatch.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from casewatch.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from casewatch.llm.repeated_paragraphs import drop_repeated_paragraphs, repeated_paragraphs
+from casewatch.llm.repeated_paragraphs import drop_repeated_paragraphs, paragraphs, repeated_paragraphs
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -125,6 +127,27 @@ def test_repeated_paragraphs_are_found_wherever_they_stand(spark):
     assert all(len(left[i]) < len(t) if i in touched else left[i] == t for i, t in enumerate(texts))
 
 
+def test_every_pair_of_similar_paragraphs_is_linked(spark):
+    """Made-up copies with a changed word here and there, also among a paragraph's first words."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(25):
+        base = sentence(rng, 300)
+        texts += [" ".join("changed" + w if rng.random() < 0.03 else w for w in base) for _ in range(4)]
+    found = paragraphs(pa.array(texts))
+    nodes = [(int(row), int(start)) for row, start in zip(found.rows, found.starts, strict=True)]
+    sets = [set(np.unique(shingles).tolist()) for shingles in found.shingles]
+    cluster = list(range(len(nodes)))
+    for a, b in combinations(range(len(nodes)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and cluster[a] != cluster[b]:
+            cluster = [cluster[a] if c == cluster[b] else c for c in cluster]
+    members = {c: frozenset(n for n, own in zip(nodes, cluster, strict=True) if own == c) for c in cluster}
+    expected = {group for group in members.values() if len({doc for doc, _ in group}) > 1}
+    rows = repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    groups = {r.cluster_id: frozenset((o.doc_id, o.start) for o in rows if o.cluster_id == r.cluster_id) for r in rows}
+    assert set(groups.values()) == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, repeated_paragraphs):
